@@ -1,6 +1,6 @@
 """DuckDB statements of what the vacancy queries return, used to test them.
 
-``prelude.sql`` stages the registers and derives vacancies the plain way
+``vacancy_model_base.sql`` stages the registers and derives vacancies the plain way
 (day by day, with window functions over whole properties); each
 ``<query>.sql`` continues it with the query's own result.
 """
@@ -15,11 +15,11 @@ def _read(name: str) -> str:
 
 
 def oracle_statements() -> dict[str, str]:
-    prelude = _read("prelude.sql").rstrip().rstrip(";")
+    prelude = _read("vacancy_model_base.sql").rstrip().rstrip(";")
     out = {}
     for entry in sorted(resources.files(__package__).iterdir(), key=lambda p: p.name):
         name = entry.name
-        if name.endswith(".sql") and name != "prelude.sql":
+        if name.endswith(".sql") and name != "vacancy_model_base.sql":
             body = entry.read_text()
-            out[name[:-4]] = body if body.lstrip().upper().startswith(("WITH", "SELECT")) and "-- standalone" in body else prelude + "\n" + body
+            out[name[:-4]] = body if body.startswith("-- standalone") else prelude + "\n" + body
     return out
