@@ -103,30 +103,45 @@ def next_in_order(
     bucket: Column,
     payload: Sequence[str],
     prefix: str = "next_",
-) -> DataFrame:
+    first_prefix: str | None = None,
+) -> DataFrame | tuple[DataFrame, DataFrame]:
     """Add the payload of the next row of the same key in ``order`` (a ``lead``).
 
     ``order`` lists ascending sort expressions (encode NULLS LAST as a leading
     ``isNull()`` term); ``bucket`` must be monotone in that order, so that
     every row of a smaller bucket sorts before every row of a larger one.  The
     lead is taken inside each (key, bucket); the last row of a bucket takes
-    the first row of the next non-empty bucket of its key.
+    the first row of the next non-empty bucket of its key, read from a table
+    of bucket heads that has at most one row per bucket of a key.
+
+    With ``first_prefix`` the result is a pair: the rows with their lead, and
+    one row per key with the payload of its first row (from the same pass).
     """
     b = "_nx_bucket"
     order_struct = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])
     pay_struct = F.struct(*[F.col(c).alias(c) for c in payload])
     staged = df.withColumn(b, bucket).withColumn("_nx_order", order_struct).withColumn("_nx_pay", pay_struct)
     w_in = Window.partitionBy(*keys, b).orderBy("_nx_order")
-    within = staged.withColumn("_nx_lead", F.lead("_nx_pay").over(w_in))
-    firsts = within.groupBy(*keys, b).agg(F.min(F.struct("_nx_order", "_nx_pay")).alias("_nx_first"))
+    within = staged.withColumns(
+        {"_nx_lead": F.lead("_nx_pay").over(w_in), "_nx_rank": F.row_number().over(w_in)}
+    )
+    heads = within.where(F.col("_nx_rank") == 1).select(*keys, b, "_nx_pay")
     w_b = Window.partitionBy(*keys).orderBy(b)
-    carried = firsts.select(*keys, b, F.lead("_nx_first._nx_pay").over(w_b).alias("_nx_carry"))
+    carried = heads.select(*keys, b, F.lead("_nx_pay").over(w_b).alias("_nx_carry"))
     joined = within.join(carried, [*keys, b], "left")
     nxt = F.coalesce(F.col("_nx_lead"), F.col("_nx_carry"))
-    return joined.select(
+    result = joined.select(
         *[F.col(c) for c in df.columns],
         *[nxt[c].alias(f"{prefix}{c}") for c in payload],
     )
+    if first_prefix is None:
+        return result
+    firsts = (
+        heads.withColumn("_nx_head_rank", F.row_number().over(w_b))
+        .where(F.col("_nx_head_rank") == 1)
+        .select(*keys, *[F.col(f"_nx_pay.{c}").alias(f"{first_prefix}{c}") for c in payload])
+    )
+    return result, firsts
 
 
 def first_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column], payload: Sequence[str], prefix: str = "first_") -> DataFrame:
@@ -214,7 +229,11 @@ def global_sequence(
     """
     fine_names = [f"_gs_f{i}" for i in range(len(fine))]
     staged = df.withColumn("_gs_c", coarse).withColumns({n: f for n, f in zip(fine_names, fine)})
-    counts = staged.groupBy("_gs_c", *fine_names).agg(F.count(F.lit(1)).alias("_gs_n"))
+    w_row = Window.partitionBy("_gs_c", *fine_names).orderBy(*order)
+    numbered = staged.withColumn("_gs_rn", F.row_number().over(w_row))
+    # Group sizes come from the numbered rows, which are already partitioned
+    # by the fine groups, so the input is shuffled once.
+    counts = numbered.groupBy("_gs_c", *fine_names).agg(F.max("_gs_rn").alias("_gs_n"))
     coarse_counts = counts.groupBy("_gs_c").agg(F.sum("_gs_n").alias("_gs_cn"))
     w_all = Window.orderBy("_gs_c").rowsBetween(Window.unboundedPreceding, -1)
     coarse_offsets = coarse_counts.select("_gs_c", F.coalesce(F.sum("_gs_cn").over(w_all), F.lit(0)).alias("_gs_co"))
@@ -225,9 +244,8 @@ def global_sequence(
     fine_offsets = fine_offsets.join(coarse_offsets, "_gs_c").select(
         "_gs_c", *fine_names, (F.col("_gs_fo") + F.col("_gs_co")).alias("_gs_off")
     )
-    w_row = Window.partitionBy("_gs_c", *fine_names).orderBy(*order)
-    numbered = staged.withColumn("_gs_rn", F.row_number().over(w_row)).join(fine_offsets, ["_gs_c", *fine_names])
-    return numbered.select(*[F.col(c) for c in df.columns], (F.col("_gs_rn") + F.col("_gs_off")).cast("bigint").alias(name))
+    out = numbered.join(fine_offsets, ["_gs_c", *fine_names])
+    return out.select(*[F.col(c) for c in df.columns], (F.col("_gs_rn") + F.col("_gs_off")).cast("bigint").alias(name))
 
 
 def coverage_sweep(rows: DataFrame, group: Sequence[str], priority: Sequence[Column]) -> DataFrame:
