@@ -82,7 +82,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "dateFormat": "yyyy-MM-dd",
     "multiLine": "true",
     "encoding": "UTF-8",
@@ -99,8 +98,21 @@ def write_extract(df: DataFrame, labels: dict[str, str], path: str) -> str:
     return path
 
 
+# Marker for a quoted empty field while reading, so that empty text and NULL stay apart.
+_EMPTY_MARK = "\u0000"
+
+
 def read_extract(spark: SparkSession, path: str, schema: T.StructType, labels: dict[str, str]) -> DataFrame:
-    """Read an extract back with the listing's own column names and types."""
+    """Read an extract back with the listing's own column names and types.
+
+    An unquoted empty field is NULL; a quoted empty field (``""``) is empty text.
+    """
     label_schema = T.StructType([T.StructField(labels.get(f.name, f.name), f.dataType, True) for f in schema.fields])
-    df = spark.read.schema(label_schema).options(**CSV_OPTIONS).csv(path)
-    return df.select(*[F.col(f"`{labels.get(f.name, f.name)}`").alias(f.name) for f in schema.fields])
+    df = spark.read.schema(label_schema).options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK).csv(path)
+    out = []
+    for f in schema.fields:
+        col = F.col(f"`{labels.get(f.name, f.name)}`")
+        if isinstance(f.dataType, T.StringType):
+            col = F.when(col == _EMPTY_MARK, F.lit("")).otherwise(col)
+        out.append(col.alias(f.name))
+    return df.select(*out)
