@@ -26,9 +26,7 @@ from turnaround.plans.refresh import refresh
 from turnaround.session import ensure_checkpoint_dir
 from turnaround.settings import ModelSettings, ReportWindow
 from turnaround.sources import export
-from turnaround.sources import registers as reg
 from turnaround.sources.rules import (
-    RuleOffsets,
     active_rules,
     apply_rule_updates,
     bootstrap_rules,
@@ -346,6 +344,10 @@ def keys_audit(spark, folder):
     return reports.keys_audit(model, selected)
 
 
+def date_dimension(spark, folder):
+    return reports.date_dimension(_model(spark, folder))
+
+
 def trace_property_snapshot(spark, folder):
     return reports.trace_property_snapshot(_model(spark, folder), STANDARD_REPORT.trace_property)
 

@@ -422,3 +422,24 @@ def open_vacancies_as_at(model: VacancyModel, as_at: dt.date) -> DataFrame:
         )
         .orderBy(F.col("days_vacant").desc(), "vacancy_id")
     )
+
+
+def date_dimension(model: VacancyModel) -> DataFrame:
+    """Calendar of every day from the first vacancy day to the last, with year, quarter and month.
+
+    The span is read from the vacancies (one aggregate row), so the calendar
+    covers exactly the days that day rows can carry; its size is bounded by
+    the date span, not by the data volume.
+    """
+    span = model.vacancies.agg(
+        F.min("vacancy_start_date").alias("_first"),
+        F.max("vacancy_end_exclusive").alias("_end"),
+    )
+    days = span.select(F.explode(expand_days(F.col("_first"), F.col("_end"))).alias("date"))
+    return days.select(
+        "date",
+        F.year("date").alias("year"),
+        F.quarter("date").alias("quarter"),
+        F.month("date").alias("month"),
+        F.trunc("date", "month").alias("month_start"),
+    )
