@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnaround.functions.dates import lit_date, parse_text_date
-from turnaround.operators.intervals import expand_days
+from turnaround.operators.intervals import expand_days, first_in_order
 from turnaround.plans.model import VacancyModel
 from turnaround.sources import registers as reg
 from turnaround.sources.rules import active_rules, updated_history
@@ -48,20 +48,9 @@ def check_initial_vacancies(model: VacancyModel) -> DataFrame:
     o = model.offsets
     s = model.snapshot_end
     initial = model.vacancies.where(F.col("vacancy_origin") == "property_start").select("property_id")
-    first = (
-        model.tenancies.join(model.properties.select("property_id"), "property_id", "left_semi")
-        .groupBy("property_id")
-        .agg(
-            F.min(
-                F.struct(
-                    F.col("tenancy_start_date").isNull().alias("_undated"),
-                    F.col("tenancy_start_date").alias("start"),
-                    F.col("tenancy_id").alias("id"),
-                )
-            ).alias("_first")
-        )
-        .select("property_id", F.col("_first.start").alias("first_tenancy_start_date"), F.lit(True).alias("_has_first"))
-    )
+    tenancies = model.tenancies.join(model.properties.select("property_id"), "property_id", "left_semi")
+    order = [F.col("tenancy_start_date").isNull(), F.col("tenancy_start_date"), F.col("tenancy_id")]
+    first = first_in_order(tenancies, ["property_id"], order, ["tenancy_start_date"], prefix="first_")
     missing = model.properties.join(initial, "property_id", "left_anti").join(first, "property_id", "left")
     start = F.date_add("property_start_date", o.property_start_to_vacancy_start)
     uncapped = F.when(
@@ -227,10 +216,9 @@ def check_published_rules(history: DataFrame, updates: DataFrame, run_time: dt.d
     )
 
 
-def duplicate_property_records(property_source: DataFrame) -> DataFrame:
-    """Property IDs with more than one source record, all states."""
+def duplicate_property_records(property_source: DataFrame, state: str = "VIC") -> DataFrame:
+    """Property IDs with more than one source record, all states, with the count of in-state records."""
     cols = [f"`{c.source}`" for c in reg.PROPERTY.columns]
-    state = F.col("state")
     rows = property_source.select(*[F.col(c) for c in cols])
     per_row = rows.groupBy(*[F.col(c) for c in cols]).agg(F.count(F.lit(1)).alias("_copies"))
     return (
@@ -238,7 +226,7 @@ def duplicate_property_records(property_source: DataFrame) -> DataFrame:
         .agg(
             F.sum("_copies").cast("bigint").alias("record_count"),
             F.count(F.lit(1)).cast("bigint").alias("distinct_record_count"),
-            F.sum(F.when(F.upper(state) == "VIC", F.col("_copies")).otherwise(0)).cast("bigint").alias("in_state_record_count"),
+            F.sum(F.when(F.upper(F.col("state")) == state, F.col("_copies")).otherwise(0)).cast("bigint").alias("in_state_record_count"),
         )
         .where(F.col("record_count") > 1)
     )

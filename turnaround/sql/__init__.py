@@ -2,7 +2,8 @@
 
 ``vacancy_model_base.sql`` stages the registers and derives vacancies the plain way
 (day by day, with window functions over whole properties); each
-``<query>.sql`` continues it with the query's own result.
+``<query>.sql`` continues it with the query's own result.  Queries over the
+one-row-per-vacancy fact continue ``vacancy_fact_ctes.sql`` as well.
 """
 
 from __future__ import annotations
@@ -19,7 +20,12 @@ def oracle_statements() -> dict[str, str]:
     out = {}
     for entry in sorted(resources.files(__package__).iterdir(), key=lambda p: p.name):
         name = entry.name
-        if name.endswith(".sql") and name != "vacancy_model_base.sql":
+        if name.endswith(".sql") and name not in ("vacancy_model_base.sql", "vacancy_fact_ctes.sql"):
             body = entry.read_text()
-            out[name[:-4]] = body if body.startswith("-- standalone") else prelude + "\n" + body
+            if body.startswith("-- standalone"):
+                out[name[:-4]] = body
+            elif body.startswith("-- extends: vacancy_fact_ctes"):
+                out[name[:-4]] = prelude + "\n" + _read("vacancy_fact_ctes.sql") + body
+            else:
+                out[name[:-4]] = prelude + "\n" + body
     return out
