@@ -97,20 +97,21 @@ def property_overlap_counts(model: VacancyModel, window: ReportWindow) -> DataFr
 
 
 def exception_counts_by_entity(model: VacancyModel, window: ReportWindow) -> DataFrame:
+    """Per entity: exception rows of its properties (all time), and whether its window vacancies carry exceptions."""
     dim = model.property_dimension.select("property_id", "entity")
     exceptions = (
         model.overlap_exceptions.select("property_id")
         .groupBy("property_id")
         .agg(F.count(F.lit(1)).alias("_n"))
         .join(dim, "property_id", "inner")
-        .groupBy("entity")
+        .groupBy(F.col("entity").alias("_e_entity"))
         .agg(F.sum("_n").alias("_exceptions"))
     )
-    in_window = M.vacancy_window_totals(model, window).select("vacancy_id")
+    in_window = M.vacancy_window_totals(model, window, attributes=()).select("vacancy_id")
     flags = (
         model.vacancy_interval_fact.select("vacancy_id", "entity", "has_exception_flag", "property_has_exception_flag")
         .join(in_window, "vacancy_id", "left_semi")
-        .groupBy("entity")
+        .groupBy(F.col("entity").alias("_f_entity"))
         .agg(
             F.max("has_exception_flag").alias("vacancy_has_exception"),
             F.max("property_has_exception_flag").alias("property_has_any_exception"),
@@ -118,11 +119,10 @@ def exception_counts_by_entity(model: VacancyModel, window: ReportWindow) -> Dat
     )
     entities = dim.select("entity").distinct()
     return (
-        entities.join(exceptions, entities["entity"].eqNullSafe(exceptions["entity"]), "left")
-        .drop(exceptions["entity"])
-        .join(flags, entities["entity"].eqNullSafe(flags["entity"]), "left")
+        entities.join(exceptions, F.col("entity").eqNullSafe(F.col("_e_entity")), "left")
+        .join(flags, F.col("entity").eqNullSafe(F.col("_f_entity")), "left")
         .select(
-            entities["entity"].alias("entity"),
+            "entity",
             F.coalesce(F.col("_exceptions"), F.lit(0)).cast("bigint").alias("exception_count"),
             F.col("vacancy_has_exception").cast("int"),
             F.col("property_has_any_exception").cast("int"),
