@@ -1,4 +1,4 @@
-"""Build small register tables in the source layout for tests."""
+"""Build small register tables in the source layout for tests; the rows are made up by each test."""
 
 from __future__ import annotations
 

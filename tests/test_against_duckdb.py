@@ -53,6 +53,26 @@ def folders(data_dir):
     return {"sf0.001": f"{data_dir}/sf0.001", "odd": f"{data_dir}/odd"}
 
 
+@pytest.fixture(scope="module", autouse=True)
+def one_model_per_folder():
+    """Jobs over the same folder share one model here, so each intermediate is built once per folder."""
+    built = {}
+    original = jobs._model
+
+    def shared(spark, folder, *args, **kwargs):
+        if args or kwargs:
+            return original(spark, folder, *args, **kwargs)
+        if folder not in built:
+            built[folder] = original(spark, folder)
+        return built[folder]
+
+    jobs._model = shared
+    yield
+    jobs._model = original
+    for model in built.values():
+        model.release()
+
+
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_smallest_folder(spark, folders, name):
     folder = folders["sf0.001"]
