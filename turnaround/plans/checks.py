@@ -151,7 +151,8 @@ def check_property_attributes(model: VacancyModel) -> DataFrame:
         (f"audit_tenancy_{s}", model.audit_tenancy, "tenancy_id", "property_current_stage"),
         (f"audit_void_{s}", model.audit_void, "void_id", "property_current_stage"),
         (f"audit_keys_{s}", model.audit_keys, "key_id", "property_current_stage"),
-        (f"fact_vacancy_interval_{s}", model.vacancy_interval_fact, "vacancy_id", "current_stage"),
+        # The interval fact carries these three columns unchanged from the numbered vacancies.
+        (f"fact_vacancy_interval_{s}", model.vacancies, "vacancy_id", "current_stage"),
     ]
     out = None
     for table, df, id_col, stage_col in sources:

@@ -108,9 +108,13 @@ def exception_counts_by_entity(model: VacancyModel, window: ReportWindow) -> Dat
         .agg(F.sum("_n").alias("_exceptions"))
     )
     in_window = M.vacancy_window_totals(model, window, attributes=()).select("vacancy_id")
+    property_flags = model.property_exception_rollup.select("property_id", "property_has_exception_flag")
     flags = (
-        model.vacancy_interval_fact.select("vacancy_id", "entity", "has_exception_flag", "property_has_exception_flag")
+        model.vacancies.select("vacancy_id", "property_id", "entity")
         .join(in_window, "vacancy_id", "left_semi")
+        .join(model.vacancy_exception_rollup.select("vacancy_id", "has_exception_flag"), "vacancy_id", "left")
+        .join(property_flags, "property_id", "left")
+        .withColumn("property_has_exception_flag", F.coalesce("property_has_exception_flag", F.lit(0)))
         .groupBy(F.col("entity").alias("_f_entity"))
         .agg(
             F.max("has_exception_flag").alias("vacancy_has_exception"),
@@ -400,7 +404,8 @@ def exception_monitor(
 def open_vacancies_as_at(model: VacancyModel, as_at: dt.date) -> DataFrame:
     """Vacancies open on the as-at date, how long each has been vacant and whether a void blocks it now."""
     a = lit_date(as_at)
-    fact = model.vacancy_interval_fact.where((F.col("vacancy_start_date") <= a) & (F.col("vacancy_end_exclusive") > a))
+    open_now = model.vacancies.where((F.col("vacancy_start_date") <= a) & (F.col("vacancy_end_exclusive") > a))
+    fact = open_now.join(model.vacancy_keys_match.select("vacancy_id", "key_id"), "vacancy_id", "left")
     blocked = (
         model.void_intervals.where((F.col("void_start_date") <= a) & (F.col("void_end_exclusive") > a))
         .select("property_id")
