@@ -211,7 +211,7 @@ def updated_history(history: DataFrame, updates: DataFrame, run_time: dt.datetim
         F.col("effective_from").cast("date"),
         F.col("comment").cast("string"),
         F.col("updated_by").cast("string"),
-        F.lit(run_time).cast("timestamp_ntz").alias("updated_at"),
+        F.lit(run_time.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz").alias("updated_at"),
     )
     return untouched.select(*RULE_COLUMNS).unionByName(deactivated.select(*RULE_COLUMNS)).unionByName(appended)
 
