@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from turnaround.plans import checks, reports
 from turnaround.plans.measures import Selection
-from turnaround.plans.model import Sources, VacancyModel
+from turnaround.plans.model import EXCEPTION_COLUMNS, Sources, VacancyModel
 from turnaround.plans.refresh import refresh
-from turnaround.session import ensure_checkpoint_dir
+from turnaround.session import checkpoint_base
 from turnaround.settings import ModelSettings, ReportWindow
 from turnaround.sources import export
 from turnaround.sources.rules import (
@@ -427,11 +427,13 @@ def vacancy_model_refresh(spark, folder):
 def overlap_exceptions_stream(spark, folder):
     """Stream the folder's tenancy register through the exception job and return the accumulated table.
 
-    Progress is kept in the session's checkpoint folder, keyed by the source
-    folder, so a second run resumes and returns the same rows.
+    Progress is kept under the configured checkpoint folder, keyed by the
+    source folder and the output layout, so a later run (in this or another
+    session) resumes and returns the same rows.
     """
     model = _model(spark, folder)
-    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
-    base = f"{ensure_checkpoint_dir(spark).rstrip('/')}/overlap_exceptions_stream/{key}"
+    layout = ",".join(EXCEPTION_COLUMNS)
+    key = hashlib.sha1(f"{folder.rstrip('/')}|{layout}".encode()).hexdigest()[:16]
+    base = f"{checkpoint_base(spark)}/overlap_exceptions_stream/{key}"
     stream = tenancy_stream(spark, folder, file_glob="tenancy_register*.parquet")
     return run_exception_stream(model, stream, f"{base}/table", f"{base}/progress")

@@ -53,3 +53,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="turnaround-checkpoints-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
+
+
+def checkpoint_base(spark: SparkSession) -> str:
+    """The configured shared checkpoint folder itself (stable across sessions).
+
+    Spark's own checkpoint directory adds a new subfolder per application;
+    state that must survive a restart (stream progress) lives directly under
+    the configured folder instead.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    return ensure_checkpoint_dir(spark).rstrip("/")
