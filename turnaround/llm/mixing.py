@@ -36,7 +36,7 @@ def share_budget(sizes: list[int], weights: list[float], budget: float, max_copi
 def mix_schedule(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies: int = MAX_COPIES, seed: int = 0) -> DataFrame:
     """Decide how often each document enters a mix as large as all documents together.
 
-    ``docs`` has doc_id, source and size (a long).  Sources in code point order,
+    ``docs`` has doc_id, source and size (a long); other columns stay.  Sources in code point order,
     null last, take the weights in turn.  Each source's documents queue in
     shuffled order, again from the start after the last; a document's virtual
     finish time is its source's tokens so far over the source's target.  All
@@ -47,7 +47,7 @@ def mix_schedule(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copi
     so reruns agree.  An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    docs = written(docs.select("doc_id", "source", "size"), "document-sizes")
+    docs = written(docs, "document-sizes")
     # One row per source reaches the driver.
     sources = docs.groupBy("source").agg(F.sum("size").alias("size")).orderBy(F.col("source").asc_nulls_last()).collect()
     sizes = [row["size"] for row in sources]
@@ -74,7 +74,7 @@ def mix_schedule(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copi
     )
     queued = written(
         queued.select(
-            "doc_id", "source", "size", "source_size", "target",
+            *docs.columns, "source_size", "target",
             F.when(F.col("target") > 0, finish).otherwise(F.array().cast("array<double>")).alias("finish"),
         ),
         "mix-queues",
@@ -100,9 +100,10 @@ def _end_of_mix(queued: DataFrame, budget: int) -> float:
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix in its order, each as often as it was taken; columns as given."""
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    taken = mix_schedule(sized, **options).select("doc_id", F.explode("finish").alias("_finish")).distinct()
-    return docs.join(taken, "doc_id").orderBy("_finish", "doc_id").select(*docs.columns)
+    docs = written(docs.withColumn("_row", F.monotonically_increasing_id()), "mix-documents")
+    sized = docs.select("_row", "doc_id", "source", word_count(F.col("text")).alias("size"))
+    taken = written(mix_schedule(sized, **options).select("_row", F.explode("finish").alias("_finish")), "mix")
+    return docs.join(small_side(taken, taken.count()), "_row").orderBy("_finish", "doc_id").drop("_row", "_finish")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
