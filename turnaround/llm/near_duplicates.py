@@ -21,9 +21,11 @@ _rng = np.random.default_rng(20)
 _FACTORS = _rng.integers(0, 2**31, BANDS * PERMUTATIONS_PER_BAND, np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _rng.integers(0, 2**32, BANDS * PERMUTATIONS_PER_BAND, np.uint32)
 _MIX = _rng.integers(0, 2**63, 2 * PERMUTATIONS_PER_BAND, np.uint64) * np.uint64(2) + np.uint64(1)
-# Pairs tested at once for each document, on average; more are thinned out by further pivots first.
-PAIRS_PER_DOC = 10
-PIVOT_ROUNDS = 6
+# A sketch keeps 8 bits of all 240 values.  At a similarity of 0.8 two sketches agree in fewer than
+# this share of them with a chance of about 1 in 10,000.
+SKETCH_SHARE = 0.7
+# Band-mates compared in one piece; larger bands are cut into pairs of blocks.
+BLOCK = 1024
 
 
 def shingles(text: str | None, width: int) -> np.ndarray:
@@ -43,8 +45,8 @@ def shingles(text: str | None, width: int) -> np.ndarray:
     return np.unique(found)
 
 
-def min_max_bands(hashes: np.ndarray) -> np.ndarray:
-    """One 64-bit key a band, from the least and the greatest value under each permutation."""
+def min_max_signature(hashes: np.ndarray) -> tuple[np.ndarray, bytes]:
+    """One 64-bit key a band, from the least and greatest values under its permutations, and a sketch of all values."""
     low = np.full(len(_FACTORS), 2**32 - 1, np.uint32)
     high = np.zeros(len(_FACTORS), np.uint32)
     short = (hashes >> np.uint64(32)).astype(np.uint32)
@@ -54,23 +56,26 @@ def min_max_bands(hashes: np.ndarray) -> np.ndarray:
         np.maximum(high, values.max(axis=0), out=high)
     rows = np.hstack([low.reshape(BANDS, -1), high.reshape(BANDS, -1)]).astype(np.uint64)
     keys = (rows * _MIX).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
-    return ((keys ^ (keys >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)).view(np.int64)
+    keys = ((keys ^ (keys >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)).view(np.int64)
+    return keys, (np.concatenate([low, high]) * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8).tobytes()
 
 
 def _signed(docs: DataFrame, width: int) -> DataFrame:
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             sets = [shingles(text, width) for text in frame["text"]]
+            signatures = [min_max_signature(s) if len(s) else (None, None) for s in sets]
             yield pd.DataFrame(
                 {
                     "doc_id": frame["doc_id"],
                     "n_shingles": [len(s) for s in sets],
                     "content": [xxh3_128_digest(s.tobytes()) for s in sets],
-                    "bands": [min_max_bands(s) if len(s) else None for s in sets],
+                    "bands": [bands for bands, _ in signatures],
+                    "sketch": [sketch for _, sketch in signatures],
                 }
             )
 
-    schema = "doc_id long, n_shingles long, content binary, bands array<long>"
+    schema = "doc_id long, n_shingles long, content binary, bands array<long>, sketch binary"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(sign, schema)
 
 
@@ -102,9 +107,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     Documents with equal shingle sets are one node, named by its smallest ID.
     Nodes that share a band are candidates: first each against one pivot of
-    its band, then all pairs of a band that are not in one class yet, so a band
-    with many copies costs one comparison a copy and no link between classes is
-    lost.  Every link is confirmed on the full sets.
+    its band, which joins most copies at one comparison each, then all
+    band-mates that are not in one class yet.  Every link is confirmed on the
+    full sets.
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id of the class)
     and kept (whether that is the document itself), one row per input row.
@@ -115,15 +120,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     nodes = signed.where("n_shingles > 0 and doc_id is not null").groupBy("content")
     nodes = written(
         nodes.agg(
-            F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.min_by("bands", "doc_id").alias("bands")
+            F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first(F.struct("bands", "sketch")).alias("signature")
         ),
         "shingle-sets",
     )
-    buckets = nodes.select("node", "n", F.explode("bands").alias("band"))
+    buckets = nodes.select("node", "n", F.explode("signature.bands").alias("band"))
     crowded = buckets.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     buckets = written(buckets.join(crowded.select("band"), "band"), "shared-bands")
-    links = _class_links(buckets, nodes.count(), lambda pairs: _confirmed(pairs, docs, width, percent), percent)
-    classes = components(links)
+    pivots = buckets.groupBy("band").agg(F.min(F.struct("node", "n")).alias("pivot"))
+    stars = buckets.join(pivots, "band").where("node != pivot.node")
+    sizes = 100 * F.least("n", "pivot.n") >= percent * F.greatest("n", "pivot.n")
+    links = _confirmed(stars.where(sizes).select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct(), docs, width, percent)
+    members = buckets.join(components(links), "node", "left").select("band", "node", "n", F.coalesce("component", "node").alias("class"))
+    classes = components(links.unionByName(_links_between_classes(members, nodes, docs, width, percent)))
     named = nodes.select("content", "node").join(classes, "node", "left")
     named = named.select("content", F.coalesce("component", "node").alias("component"))
     joined = signed.join(named, "content", "left").withColumn(
@@ -135,36 +144,64 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
 
 
-def _class_links(buckets: DataFrame, n_nodes: int, confirmed, percent: int) -> DataFrame:
-    """Confirmed links that connect all nodes which links between band-mates connect."""
-    links, members = None, buckets.withColumn("class", F.col("node"))
-    for turn in range(PIVOT_ROUNDS):
-        pivot = F.min_by(F.struct("node", "n", "class"), F.xxhash64("node", F.lit(turn)))
-        pivots = members.groupBy("band").agg(pivot.alias("pivot"))
-        stars = members.join(pivots, "band").where("class != pivot.class").select(
-            F.col("pivot.node").alias("a"), F.col("pivot.n").alias("a_n"), F.col("node").alias("b"), F.col("n").alias("b_n")
-        )
-        found = confirmed(_plausible(stars, percent))
-        links = found if links is None else links.unionByName(found)
-        members = buckets.join(components(links), "node", "left").withColumn("class", F.coalesce("component", "node"))
-        members = members.drop("component")
-        sizes = members.groupBy("band", "class").agg(F.count("*").alias("n")).groupBy("band")
-        sizes = sizes.agg((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))).alias("open")).where("open > 0")
-        members = written(members.join(sizes, "band"), "open-bands")
-        left = sizes.agg(F.sum("open")).first()[0] or 0
-        if left <= 2 * PAIRS_PER_DOC * n_nodes:
-            break
-    one, other = (members.select("band", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "n", "class"))) for side in "ab")
-    pairs = one.join(other, "band").where("a_class < b_class").select(
-        F.col("a_node").alias("a"), "a_n", F.col("b_node").alias("b"), "b_n"
-    )
-    return links.unionByName(confirmed(_plausible(pairs, percent)))
+def _links_between_classes(members: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links that join the classes of band-mates wherever any pair of them is similar enough.
 
+    Band-mates meet in blocks with their full shingle sets.  A pair is compared
+    in the first band it shares, if it is not joined yet and the sketches allow
+    the similarity, so a block returns fewer links than it has members.
+    """
+    spread = members.groupBy("band").agg(F.count("*").alias("members"), F.min("class").alias("low"), F.max("class").alias("high"))
+    spread = spread.where("low < high").select("band", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"))
+    members = written(members.join(spread, "band"), "open-bands")
+    wanted = written(members.select("node").distinct(), "open-nodes")
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(small_side(wanted, wanted.count()), "node", "left_semi")
+
+    @F.pandas_udf("binary")
+    def full_set(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: shingles(text, width).tobytes())
+
+    sets = texts.dropDuplicates(["node"]).select("node", full_set("text").alias("set"))
+    own = F.pmod(F.hash("node"), F.col("blocks"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    placed = members.join(nodes.select("node", "signature"), "node").join(sets, "node").withColumn("own", own).withColumn("other", other)
+    mates = placed.groupBy("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).agg(
+        F.collect_list("node").alias("node"),
+        F.collect_list("class").alias("classes"),
+        F.collect_list("set").alias("sets"),
+        F.collect_list("signature.sketch").alias("sketch"),
+        F.flatten(F.collect_list("signature.bands")).alias("bands"),
+    )
 
-def _plausible(pairs: DataFrame, percent: int) -> DataFrame:
-    """Different pairs whose set sizes alone allow the similarity."""
-    sizes = 100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")
-    return pairs.where(sizes).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            found = [link for row in frame.itertuples(index=False) for link in _joining_links(row, percent)]
+            yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return written(mates.drop("i", "j").mapInPandas(compare, "a long, b long"), "class-links")
+
+
+def _joining_links(mates, percent: int) -> list[tuple[int, int]]:
+    """Similar pairs of one block, each of which joins two classes."""
+    n = len(mates.node)
+    sketches = np.frombuffer(b"".join(mates.sketch), np.uint8).reshape(n, -1)
+    bands = mates.bands.reshape(n, -1)
+    sets = [np.frombuffer(x, np.uint64) for x in mates.sets]
+    sizes, classes, links = np.array([len(x) for x in sets]), mates.classes.copy(), []
+    for k in range(n - 1):
+        rest = np.arange(k + 1, n)
+        rest = rest[
+            (classes[rest] != classes[k]) & (100 * np.minimum(sizes[rest], sizes[k]) >= percent * np.maximum(sizes[rest], sizes[k]))
+        ]
+        rest = rest[(sketches[rest] == sketches[k]).mean(axis=1) >= SKETCH_SHARE]
+        shared = bands[rest] == bands[k]
+        for at in rest[bands[k][shared.argmax(axis=1)] == mates.band]:
+            if classes[at] != classes[k]:
+                common = len(np.intersect1d(sets[at], sets[k], assume_unique=True))
+                if 100 * common >= percent * (sizes[at] + sizes[k] - common):
+                    links.append((int(mates.node[k]), int(mates.node[at])))
+                    classes[classes == classes[at]] = classes[k]
+    return links
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
