@@ -23,6 +23,7 @@ from turnaround.plans import checks, reports
 from turnaround.plans.measures import Selection
 from turnaround.plans.model import EXCEPTION_COLUMNS, Sources, VacancyModel
 from turnaround.plans.refresh import refresh
+from turnaround.scratch import scratch_path
 from turnaround.session import checkpoint_base
 from turnaround.settings import ModelSettings, ReportWindow
 from turnaround.sources import export
@@ -35,7 +36,7 @@ from turnaround.sources.rules import (
     resolved_offsets,
     updated_history,
 )
-from turnaround.sources.tables import VersionedTable
+from turnaround.sources.tables import VersionedTable, data_version
 from turnaround.streaming.exceptions import run_exception_stream, tenancy_stream
 
 
@@ -144,19 +145,29 @@ def rule_table_bootstrap(spark, folder):
     return bootstrap_rules(spark, database_root(spark), f"{folder.rstrip('/')}/rule_history.parquet")
 
 
+def _updated_rules(spark, folder):
+    """Apply the folder's rule batch to a copy of its rule table and read the written history back."""
+    table = VersionedTable(spark, scratch_path(spark, "rules"))
+    table.write(_rules(spark, folder))
+    return apply_rule_updates(spark, table.root, _updates(spark, folder), STANDARD_REPORT.rule_run_time, execute=True)
+
+
 def rule_update_apply(spark, folder):
-    """The history the folder's rule batch would produce (a dry run: nothing is written)."""
-    return apply_rule_updates(
-        spark,
-        f"{folder.rstrip('/')}/rule_history.parquet",
-        _updates(spark, folder),
-        STANDARD_REPORT.rule_run_time,
-        execute=False,
+    """The full rule history after the folder's batch, as written; the folder's own table stays as it is."""
+    return _updated_rules(spark, folder)
+
+
+def rule_update_listings(spark, folder):
+    """Active rules by name before the folder's batch, then after it."""
+    before, after = (
+        active_rules(history).select(F.lit(name).alias("listing"), "*")
+        for name, history in (("before", _rules(spark, folder)), ("after", _updated_rules(spark, folder)))
     )
+    return before.unionByName(after).orderBy(F.desc("listing"), "rule_name")
 
 
 def check_published_rules(spark, folder):
-    return checks.check_published_rules(_rules(spark, folder), _updates(spark, folder), STANDARD_REPORT.rule_run_time)
+    return checks.check_published_rules(active_rules(_updated_rules(spark, folder)), _updates(spark, folder))
 
 
 # ---------------------------------------------------------------- vacancies
@@ -236,7 +247,13 @@ def benchmark_counts_by_entity(spark, folder):
 
 
 def monthly_turnaround_trend(spark, folder):
-    return reports.monthly_turnaround_trend(_model(spark, folder), STANDARD_REPORT.window)
+    return reports.turnaround_trend(_model(spark, folder), STANDARD_REPORT.window)
+
+
+def quarterly_turnaround_trend(spark, folder):
+    """Every quarter from the first vacancy day to the end of the report window."""
+    history = ReportWindow(dt.date(1900, 1, 1), STANDARD_REPORT.window.last)
+    return reports.turnaround_trend(_model(spark, folder), history, "quarter")
 
 
 def segment_measures(spark, folder):
@@ -303,8 +320,8 @@ def vacancy_detail(spark, folder):
 def export_vacancy_detail(spark, folder):
     """Write the vacancy detail as a labelled CSV data set and return its rows."""
     detail = vacancy_detail(spark, folder)
-    export.write_extract(detail, export.VACANCY_DETAIL_LABELS, _run_folder(spark, "exports/vacancy_detail"))
-    return detail
+    path = export.write_extract(detail, export.VACANCY_DETAIL_LABELS, _run_folder(spark, "exports/vacancy_detail"))
+    return export.read_extract(spark, path, detail.schema, export.VACANCY_DETAIL_LABELS)
 
 
 def exception_monitor(spark, folder):
@@ -315,8 +332,8 @@ def exception_monitor(spark, folder):
 def export_exceptions(spark, folder):
     """Write the exception monitor rows as a labelled CSV data set and return them."""
     rows = exception_monitor(spark, folder)
-    export.write_extract(rows, export.EXCEPTION_LABELS, _run_folder(spark, "exports/exceptions"))
-    return rows
+    path = export.write_extract(rows, export.EXCEPTION_LABELS, _run_folder(spark, "exports/exceptions"))
+    return export.read_extract(spark, path, rows.schema, export.EXCEPTION_LABELS)
 
 
 def open_vacancies_as_at(spark, folder):
@@ -400,6 +417,10 @@ def duplicate_property_records(spark, folder):
     return checks.duplicate_property_records(Sources.from_folder(spark, folder).property)
 
 
+def repeated_tenancy_rows(spark, folder):
+    return checks.repeated_tenancy_rows(Sources.from_folder(spark, folder).tenancy)
+
+
 def orphan_source_rows(spark, folder):
     return checks.orphan_source_rows(Sources.from_folder(spark, folder))
 
@@ -407,8 +428,7 @@ def orphan_source_rows(spark, folder):
 def key_date_parse_failures(spark, folder):
     """Quarantine unreadable key dates as their own table and return them."""
     failures = checks.key_date_parse_failures(Sources.from_folder(spark, folder).keys)
-    VersionedTable(spark, f"{database_root(spark)}/quarantine_key_dates").write(failures)
-    return failures
+    return spark.read.parquet(VersionedTable(spark, f"{database_root(spark)}/quarantine_key_dates").write(failures))
 
 
 # ------------------------------------------------------------ refresh, stream
@@ -427,13 +447,14 @@ def vacancy_model_refresh(spark, folder):
 def overlap_exceptions_stream(spark, folder):
     """Stream the folder's tenancy register through the exception job and return the accumulated table.
 
-    Progress is kept under the configured checkpoint folder, keyed by the
-    source folder and the output layout, so a later run (in this or another
-    session) resumes and returns the same rows.
+    Progress is kept under the configured checkpoint folder, for one state of
+    the properties, voids, rules and settings: a later run resumes with new
+    tenancy files, and starts over when any of the others changed.
     """
     model = _model(spark, folder)
-    layout = ",".join(EXCEPTION_COLUMNS)
-    key = hashlib.sha1(f"{folder.rstrip('/')}|{layout}".encode()).hexdigest()[:16]
+    folder = folder.rstrip("/")
+    static = [data_version(spark, f"{folder}/{name}.parquet") for name in ("property_register", "void_register", "rule_history")]
+    key = hashlib.sha256("|".join([folder, *static, repr(model.settings), *EXCEPTION_COLUMNS]).encode()).hexdigest()[:16]
     base = f"{checkpoint_base(spark)}/overlap_exceptions_stream/{key}"
-    stream = tenancy_stream(spark, folder, file_glob="tenancy_register*.parquet")
+    stream = tenancy_stream(spark, f"{folder}/tenancy_register.parquet")
     return run_exception_stream(model, stream, f"{base}/table", f"{base}/progress")

@@ -121,6 +121,8 @@ def next_in_order(
     order_struct = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])
     pay_struct = F.struct(*[F.col(c).alias(c) for c in payload])
     staged = df.withColumn(b, bucket).withColumn("_nx_order", order_struct).withColumn("_nx_pay", pay_struct)
+    # Rows that a join left dealt by key alone would keep a large key in one task.
+    staged = staged.repartition(*keys, b)
     w_in = Window.partitionBy(*keys, b).orderBy("_nx_order")
     within = staged.withColumns(
         {"_nx_lead": F.lead("_nx_pay").over(w_in), "_nx_rank": F.row_number().over(w_in)}
@@ -184,13 +186,11 @@ def nearest_by_date(
     ).where(F.col("_nb_date").isNotNull())
     both = lside.unionByName(rside, allowMissingColumns=True).withColumn(b, bucket_of(F.col("_nb_date"), width))
     rows = both.withColumn("_nb_item", F.when(F.col("_nb_side") == 0, item))
-    w = Window.partitionBy(*keys, b).orderBy("_nb_date", "_nb_side")
-    rows = rows.withColumns(
-        {
-            "_nb_before": F.last("_nb_item", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "_nb_after": F.first("_nb_item", ignorenulls=True).over(w.rowsBetween(Window.currentRow, Window.unboundedFollowing)),
-        }
-    )
+    # Both directions look back in their own order: a frame that only grows costs one step a row.
+    group = Window.partitionBy(*keys, b).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = F.last("_nb_item", ignorenulls=True)
+    rows = rows.withColumn("_nb_before", latest.over(group.orderBy("_nb_date", "_nb_side")))
+    rows = rows.withColumn("_nb_after", latest.over(group.orderBy(F.desc("_nb_date"), F.desc("_nb_side"))))
     summary = rows.groupBy(*keys, b).agg(
         F.max("_nb_item").alias("_nb_last"),
         F.min("_nb_item").alias("_nb_first"),
@@ -229,6 +229,7 @@ def global_sequence(
     """
     fine_names = [f"_gs_f{i}" for i in range(len(fine))]
     staged = df.withColumn("_gs_c", coarse).withColumns({n: f for n, f in zip(fine_names, fine)})
+    staged = staged.repartition("_gs_c", *fine_names)
     w_row = Window.partitionBy("_gs_c", *fine_names).orderBy(*order)
     numbered = staged.withColumn("_gs_rn", F.row_number().over(w_row))
     # Group sizes come from the numbered rows, which are already partitioned

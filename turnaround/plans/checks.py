@@ -6,7 +6,6 @@ rows, unreadable key dates).
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,6 @@ from turnaround.functions.dates import lit_date, parse_text_date
 from turnaround.operators.intervals import expand_days, first_in_order
 from turnaround.plans.model import VacancyModel
 from turnaround.sources import registers as reg
-from turnaround.sources.rules import active_rules, updated_history
 
 
 def check_day_grain(model: VacancyModel) -> DataFrame:
@@ -189,10 +187,8 @@ def check_property_attributes(model: VacancyModel) -> DataFrame:
     return out
 
 
-def check_published_rules(history: DataFrame, updates: DataFrame, run_time: dt.datetime, published: DataFrame | None = None) -> DataFrame:
+def check_published_rules(published: DataFrame, updates: DataFrame) -> DataFrame:
     """Batch rows compared with the published active rule of the same name after the update."""
-    if published is None:
-        published = active_rules(updated_history(history, updates, run_time))
     pub = published.select(
         "rule_name",
         F.col("offset_days").alias("published_offset_days"),
@@ -217,6 +213,17 @@ def check_published_rules(history: DataFrame, updates: DataFrame, run_time: dt.d
     )
 
 
+def repeated_tenancy_rows(tenancy_source: DataFrame) -> DataFrame:
+    """Tenancy IDs on more than one row; one distinct record means plain copies, more mean a conflict."""
+    rows = tenancy_source.select(*[F.col(f"`{c.source}`") for c in reg.TENANCY.columns])
+    per_record = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return (
+        per_record.groupBy(F.col("tenancyid").cast("string").alias("tenancy_id"))
+        .agg(F.sum("copies").alias("record_count"), F.count(F.lit(1)).alias("distinct_record_count"))
+        .where("record_count > 1")
+    )
+
+
 def duplicate_property_records(property_source: DataFrame, state: str = "VIC") -> DataFrame:
     """Property IDs with more than one source record, all states, with the count of in-state records."""
     cols = [f"`{c.source}`" for c in reg.PROPERTY.columns]

@@ -137,8 +137,9 @@ def measures(per_vacancy: DataFrame, by: list[str] | None = None, targets: tuple
     return with_ratios(grouped).select(*by, *KPI_COLUMNS)
 
 
-def monthly_totals(model: VacancyModel, window: ReportWindow, distinct_days: bool = False) -> DataFrame:
-    """Per vacancy and calendar month of the window, the window sums of that month only."""
+def period_totals(model: VacancyModel, window: ReportWindow, period: str = "month", distinct_days: bool = False) -> DataFrame:
+    """Per vacancy and calendar month or quarter of the window, the sums of that period only."""
+    months = {"month": 1, "quarter": 3}[period]
     segments = model.distinct_day_segments if distinct_days else model.day_segments
     inside = segments.where(
         (F.col("seg_start") < lit_date(window.end_exclusive)) & (F.col("seg_end") > lit_date(window.first))
@@ -148,25 +149,25 @@ def monthly_totals(model: VacancyModel, window: ReportWindow, distinct_days: boo
         F.greatest("seg_start", lit_date(window.first)).alias("seg_start"),
         F.least("seg_end", lit_date(window.end_exclusive)).alias("seg_end"),
     )
-    months = inside.withColumn(
-        "month",
+    parts = inside.withColumn(
+        period,
         F.explode(
             F.sequence(
-                F.trunc("seg_start", "month"),
-                F.trunc(F.date_sub("seg_end", 1), "month"),
-                F.expr("INTERVAL 1 MONTH"),
+                F.trunc("seg_start", period),
+                F.trunc(F.date_sub("seg_end", 1), period),
+                F.make_ym_interval(F.lit(0), F.lit(months)),
             )
         ),
     ).select(
         "vacancy_id",
         "is_void",
-        "month",
-        F.greatest("seg_start", "month").alias("seg_start"),
-        F.least("seg_end", F.add_months("month", 1)).alias("seg_end"),
+        period,
+        F.greatest("seg_start", period).alias("seg_start"),
+        F.least("seg_end", F.add_months(period, months)).alias("seg_end"),
     )
     length = F.datediff("seg_end", "seg_start")
     return (
-        months.groupBy("vacancy_id", "month")
+        parts.groupBy("vacancy_id", period)
         .agg(
             F.sum(length).cast("bigint").alias("vacancy_days"),
             F.sum(F.when(~F.col("is_void"), length).otherwise(0)).cast("bigint").alias("tenantable_days"),

@@ -65,10 +65,11 @@ def distinct_days_measures(model: VacancyModel, window: ReportWindow) -> DataFra
     )
 
 
-def monthly_turnaround_trend(model: VacancyModel, window: ReportWindow) -> DataFrame:
-    per_month = M.monthly_totals(model, window)
-    return M.measures(per_month, ["month"], model.settings.targets).select(
-        "month",
+def turnaround_trend(model: VacancyModel, window: ReportWindow, period: str = "month") -> DataFrame:
+    """Measures per month or quarter, each vacancy tested against the targets by its days in that period alone."""
+    totals = M.period_totals(model, window, period)
+    return M.measures(totals, [period], model.settings.targets).select(
+        period,
         "vacancy_count",
         "vacancy_days",
         "tenantable_days",
@@ -78,7 +79,7 @@ def monthly_turnaround_trend(model: VacancyModel, window: ReportWindow) -> DataF
         "le_48_count",
         "pct_le_21",
         "pct_le_48",
-    ).orderBy("month")
+    ).orderBy(period)
 
 
 def segment_measures(model: VacancyModel, window: ReportWindow, selection: M.Selection) -> DataFrame:

@@ -85,6 +85,8 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "multiLine": "true",
     "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

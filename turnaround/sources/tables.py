@@ -34,6 +34,18 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hpath)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
+def data_version(spark: SparkSession, path: str) -> str:
+    """Names, sizes and change times of a data set's files; another version whenever one differs."""
+    fs, hpath, _ = _fs_and_path(spark, path)
+    files = fs.listStatus(hpath)
+    return ";".join(sorted(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}" for f in files))
+
+
 class VersionedTable:
     """A table stored as complete, numbered versions under one folder."""
 

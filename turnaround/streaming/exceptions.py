@@ -16,17 +16,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from turnaround.plans.model import VacancyModel
 from turnaround.sources import registers as reg
+from turnaround.sources.tables import is_file
 
 
-def tenancy_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """Tenancy register files of ``folder`` as a stream, oldest file first."""
-    return (
+def tenancy_stream(spark: SparkSession, register: str, bytes_per_batch: int = 1 << 30) -> DataFrame:
+    """The files of a tenancy register as a stream, oldest first; the register is one file or a folder of them."""
+    reader = (
         spark.readStream.schema(reg.TENANCY.schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .option("latestFirst", "false")
-        .parquet(folder)
     )
+    if not is_file(spark, register):
+        return reader.parquet(register)
+    folder, _, name = register.rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def start_exception_stream(
