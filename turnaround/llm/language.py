@@ -107,13 +107,14 @@ def learn(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add lang_pred and score (0 to 1) to the rows; a text that is null or has no letter is ``und`` with 0."""
+    """Add or replace lang_pred and score (0 to 1); a text that is null or has no letter is ``und`` with 0."""
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([model.predict(text) for text in texts], columns=["lang_pred", "score"])
 
-    return docs.withColumn("_language", predict("text")).select(*docs.columns, "_language.lang_pred", "_language.score")
+    found = docs.withColumn("_language", predict("text"))
+    return found.withColumns({"lang_pred": F.col("_language.lang_pred"), "score": F.col("_language.score")}).drop("_language")
 
 
 def held_out() -> Column:

@@ -86,13 +86,19 @@ def train(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> np.ndarray:
     counts = sample.mapInPandas(count, "found array<long>, ordinary array<long>")
     summed = counts.select(F.posexplode(F.arrays_zip("found", "ordinary")).alias("at", "n")).groupBy("at")
     rows = summed.agg(F.sum("n.found").alias("found"), F.sum("n.ordinary").alias("ordinary")).collect()
-    model = np.ones((2, n))
+    model = np.zeros((2, n))
     for row in rows:
         model[:, row["at"]] += row["found"], row["ordinary"]
     model[0] += transitions(random_strings(20_000))
-    shares = model.reshape(2, len(ALPHABET), -1)
-    logs = np.log(shares / shares.sum(axis=2, keepdims=True))
-    return logs[0] - logs[1]
+    return _log_shares(model[0]) - _log_shares(model[1])
+
+
+def _log_shares(counts: np.ndarray, weight: float = 5.0) -> np.ndarray:
+    """Log probability of each next character; where a pair is rare, its second character's own share counts."""
+    counts = counts.reshape(len(ALPHABET), -1)
+    alone = counts.sum(axis=0) + 0.5
+    alone /= alone.sum()
+    return np.log((counts + weight * alone) / (counts.sum(axis=1, keepdims=True) + weight))
 
 
 def randomness(model: np.ndarray, string: str) -> float:
