@@ -78,7 +78,7 @@ def test_secrets_by_pattern_and_by_model(spark):
     # Made-up credentials, drawn at random.
     key = "".join(random.Random(1).choices(secret_scan.ALPHABET[:62], k=40))
     texts = [f"{sentence(30)} {key} {sentence(5)}", 'Token: "abc" secret:token:abcdefgh', f"api_key = '{key}'", "ſecret=abcdef", None]
-    rows = [(i, text) for i, text in enumerate([*texts, *(sentence(50, "etaoin") for _ in range(50))])]
+    rows = [(i, text) for i, text in enumerate([*texts, *(sentence(50, "etaoin").replace(" ", "_", 25) for _ in range(50))])]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r["doc_id"]: r for r in secret_scan.scan(docs, secret_scan.train(docs)).collect()}
     at = texts[0].index(key)
