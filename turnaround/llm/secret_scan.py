@@ -93,7 +93,7 @@ def train(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> np.ndarray:
     return _log_shares(model[0]) - _log_shares(model[1])
 
 
-def _log_shares(counts: np.ndarray, weight: float = 5.0) -> np.ndarray:
+def _log_shares(counts: np.ndarray, weight: float = 500.0) -> np.ndarray:
     """Log probability of each next character; where a pair is rare, its second character's own share counts."""
     counts = counts.reshape(len(ALPHABET), -1)
     alone = counts.sum(axis=0) + 0.5
