@@ -157,6 +157,18 @@ def test_fingerprints_follow_edits(docs, texts):
     assert likeness(fingerprint(one), fingerprint(one + other)) > 0.3 > likeness(fingerprint(one), fingerprint(other)) == 0
 
 
+def test_sorted_runs_merge_with_their_common_prefixes():
+    values = np.random.default_rng(4).integers(254, 257, (400, 5)).astype(np.uint8)
+    for runs in (1, 2, 7, 64):
+        firsts = np.arange(runs) * (400 // runs)
+        parts = [np.array(sorted(part.tolist()), np.uint8) for part in np.split(values, firsts[1:])]
+        shared = np.frombuffer(b"".join(repeats.front_coded(part)[0] for part in parts), np.uint8)
+        order, common = repeats.merged(np.vstack(parts), shared, firsts)
+        found = np.vstack(parts)[order].tolist()
+        assert found == sorted(values.tolist()) and sorted(order) == [*range(400)]
+        assert common.tolist() == [0] + [len(os.path.commonprefix([a, b])) for a, b in zip(found, found[1:])]
+
+
 def test_repeats_equal_a_search_of_all_strings(docs, texts):
     first: dict[bytes, int] = {}
     for i in sorted(texts):
