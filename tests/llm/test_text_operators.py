@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from turnaround.llm import chat, language, mixing, near_duplicates, nearest, packing, repeats, secret_scan, token_counts
-from turnaround.llm.fingerprints import fingerprint, fingerprint_pairs, likeness
+from turnaround.llm.fingerprints import anchors, fingerprint, fingerprint_pairs, likeness, read_fingerprint
 from turnaround.llm.tokenizer import tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, node string, size string, score string"
@@ -157,6 +157,16 @@ def test_fingerprints_follow_edits(docs, texts):
     assert likeness(fingerprint(one), fingerprint(one + other)) > 0.3 > likeness(fingerprint(one), fingerprint(other)) == 0
 
 
+def test_fingerprints_keep_a_passage_at_any_length():
+    passage, one, other = sentence(60), sentence(25_000), sentence(25_000)
+    texts = ["", "short", "a" * 500, passage, one + passage + other, other + passage + one[:5000]]
+    for text in texts:
+        with np.errstate(over="ignore"):
+            assert all(np.array_equal(a, b) for a, b in zip(read_fingerprint(fingerprint(text)), anchors(text), strict=True))
+    assert 0 < likeness(fingerprint(one + passage), fingerprint(other + passage)) < 0.01
+    assert 0.99 < likeness(fingerprint(one), fingerprint(one[:60_000] + passage + one[60_300:])) < 1
+
+
 def test_sorted_runs_merge_with_their_common_prefixes():
     values = np.random.default_rng(4).integers(254, 257, (400, 5)).astype(np.uint8)
     for runs in (1, 2, 7, 64):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from base64 import b64decode, b64encode
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -12,10 +13,12 @@ from pyspark.sql import functions as F
 
 # Substrings of K code points are anchors when the least of their inner substrings of S lies at an edge.
 K, S = 20, 8
-# A fingerprint keeps the least hashes of all anchors, each with its place in 1/256 of the text.
-KEPT = 64
+# Twelve starts in a row include an anchor's, so the step from one anchor to the next fits a byte.
+ENTRY = np.dtype([("hash", ">u8"), ("step", "u1")])
 # Documents are put in order in ranges of about this many bytes.
 RANGE_BYTES = 16_000_000
+# Results leave a task whenever their texts have this many characters.
+BATCH_CHARS = 4_000_000
 FIRST = -(2**63)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -55,21 +58,26 @@ def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fingerprint(text: str) -> str:
-    """The least anchor hashes of a text in ascending order, as 16 hex digits and 2 of their first place each."""
+    """Every anchor of the text in order, as 12 base64 characters each: its hash and its step from the anchor before."""
     with np.errstate(over="ignore"):
         starts, hashes = anchors(text)
-    hashes, first = np.unique(hashes, return_index=True)
-    places = starts[first[:KEPT]] * 256 // max(1, len(text))
-    return "".join(f"{h:016x}{p:02x}" for h, p in zip(hashes[:KEPT].tolist(), places.tolist(), strict=True))
+    entries = np.empty(len(starts), ENTRY)
+    entries["hash"], entries["step"] = hashes, np.diff(starts, prepend=0)
+    return b64encode(entries.tobytes()).decode()
+
+
+def read_fingerprint(found: str) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of every anchor, as ``anchors`` gave them."""
+    entries = np.frombuffer(b64decode(found), ENTRY)
+    return np.cumsum(entries["step"], dtype=np.int64), entries["hash"].astype(np.uint64)
 
 
 def likeness(one: str, other: str) -> float:
-    """Estimated share of common anchors of two texts (0 to 1) from their fingerprints."""
+    """Share of common anchors of two texts (0 to 1) from their fingerprints."""
     if one == other:
         return 1.0
-    first, second = ({x[i : i + 16] for i in range(0, len(x), 18)} for x in (one, other))
-    least = sorted(first | second)[:KEPT]
-    return sum(x in first and x in second for x in least) / len(least)
+    first, second = (set(read_fingerprint(x)[1].tolist()) for x in (one, other))
+    return len(first & second) / len(first | second)
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
@@ -100,21 +108,24 @@ def fingerprint_pairs(docs: DataFrame) -> DataFrame:
     """Fingerprint of each whole text, of the text with its second half replaced by the next document's start, and their likeness."""
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        previous = None
+        previous, rows, size = None, [], 0
         for frame in frames:
-            rows = []
             for place, last, doc_id, text in zip(frame["range"], frame["last"], frame["doc_id"], frame["text"], strict=True):
                 if previous and previous[0] == place and not previous[1]:
                     rows.append(_compared(*previous[2:], text, own := fingerprint(text)))
                 else:
                     own = fingerprint(text)
-                previous = (place, last, doc_id, text, own)
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
+                previous, size = (place, last, doc_id, text, own), size + len(text)
+                if size >= BATCH_CHARS:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, size = [], 0
+        yield pd.DataFrame(rows, columns=columns)
 
     schema = (
         "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
         "near_edited double, near_next double"
     )
+    columns = [c.split()[0] for c in schema.split(", ")]
     found = with_next_text(docs).select("range", "last", "doc_id", "text").mapInPandas(compare, schema)
     return found.withColumn("doc_id", F.when(F.col("doc_id") != FIRST, F.col("doc_id")))
 
