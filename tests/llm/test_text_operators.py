@@ -11,7 +11,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from turnaround.llm import chat, language, mixing, near_duplicates, nearest, packing, repeats, secret_scan, token_counts
-from turnaround.llm.fingerprints import anchors, fingerprint, fingerprint_pairs, likeness, read_fingerprint
+from turnaround.llm.fingerprints import (
+    _by_pairs,
+    _by_words,
+    anchors,
+    common_in_order,
+    fingerprint,
+    fingerprint_pairs,
+    likeness,
+    read_fingerprint,
+)
 from turnaround.llm.tokenizer import tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, node string, size string, score string"
@@ -167,6 +176,24 @@ def test_fingerprints_keep_a_passage_at_any_length():
     assert 0.99 < likeness(fingerprint(one), fingerprint(one[:60_000] + passage + one[60_300:])) < 1
 
 
+def test_likeness_sees_what_moved():
+    one, two, three = sentence(400), sentence(400), sentence(400)
+    assert 0.3 < likeness(fingerprint(one + two), fingerprint(two + one)) < 0.4
+    assert 0.45 < likeness(fingerprint(one + two + three), fingerprint(two + one + three)) < 0.55
+    assert 0.3 < likeness(fingerprint(one), fingerprint(one * 3)) < 0.4
+
+
+def test_common_order_equals_the_table_of_lengths():
+    for _ in range(300):
+        first, second = (rng.choices(range(rng.choice([2, 5, 40])), k=rng.randrange(60)) for _ in range(2))
+        row = [0] * (len(second) + 1)
+        for a in first:
+            before, row = row, [0]
+            for i, b in enumerate(second):
+                row.append(before[i] + 1 if a == b else max(row[i], before[i + 1]))
+        assert common_in_order(first, second) == _by_pairs(first, second) == _by_words(first, second) == row[-1]
+
+
 def test_sorted_runs_merge_with_their_common_prefixes():
     values = np.random.default_rng(4).integers(254, 257, (400, 5)).astype(np.uint8)
     for runs in (1, 2, 7, 64):

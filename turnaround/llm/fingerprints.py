@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from base64 import b64decode, b64encode
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import sha256
 
 import numpy as np
@@ -73,11 +76,60 @@ def read_fingerprint(found: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def likeness(one: str, other: str) -> float:
-    """Share of common anchors of two texts (0 to 1) from their fingerprints."""
+    """Share of common anchors of two texts (0 to 1) from their fingerprints.
+
+    Anchors are common where they come in the same order in both texts, each
+    occurrence once: of two passages that changed places, the longer one counts.
+    """
     if one == other:
         return 1.0
-    first, second = (set(read_fingerprint(x)[1].tolist()) for x in (one, other))
-    return len(first & second) / len(first | second)
+    first, second = (read_fingerprint(x)[1].tolist() for x in (one, other))
+    common = common_in_order(first, second)
+    return common / (len(first) + len(second) - common)
+
+
+def common_in_order(first: list[int], second: list[int]) -> int:
+    """Length of the longest common subsequence."""
+    shared = set(first).intersection(second)
+    first, second = ([x for x in values if x in shared] for values in (first, second))
+    ends = 0
+    for _ in range(2):
+        same = next((i for i, (a, b) in enumerate(zip(first, second)) if a != b), min(len(first), len(second)))
+        first, second, ends = first[same:][::-1], second[same:][::-1], ends + same
+    if not first or not second:
+        return ends
+    times = Counter(second)
+    # Few pairs of equal values are followed one by one; many, as in repetitive texts, 64 to a machine word.
+    few = sum(times[x] for x in first) <= max(len(first), len(second)) + len(first) * len(second) // 2000
+    return ends + (_by_pairs if few else _by_words)(first, second)
+
+
+def _by_pairs(first: list[int], second: list[int]) -> int:
+    """Hunt and Szymanski's method: the least end in ``second`` of a common subsequence of each length."""
+    places = defaultdict(list)
+    for i in range(len(second) - 1, -1, -1):
+        places[second[i]].append(i)
+    least = []
+    for value in first:
+        for i in places[value] if value in places else ():
+            at = bisect_left(least, i)
+            least[at : at + 1] = [i]
+    return len(least)
+
+
+def _by_words(first: list[int], second: list[int]) -> int:
+    """Hyyrö's method: a row of the table of lengths is one number, with a zero bit wherever the length grows."""
+    values = np.array(second, np.uint64)
+
+    @lru_cache(256)
+    def places(value: int) -> int:
+        return int.from_bytes(np.packbits(values == np.uint64(value), bitorder="little").tobytes(), "little")
+
+    row = full = (1 << len(second)) - 1
+    for value in first:
+        met = row & places(value)
+        row = (row + met | row - met) & full
+    return len(second) - row.bit_count()
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
