@@ -133,6 +133,25 @@ def test_packing_returns_every_token(docs, token_ids):
     assert all(at == sum(n for _, n in sorted(s)[:k]) for s in sequences.values() for k, (at, _) in enumerate(sorted(s)))
 
 
+def test_packing_keeps_the_order_of_files(spark, scratch_dir):
+    path = tokenizer_file("word_bpe_49k.json")
+    # The later a file, the larger it is; Spark reads large ones first.
+    for i in range(6):
+        rows = [(100 * i + k, sentence(50 * (i + 1))) for k in range(20)]
+        spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).write.mode("append").parquet(f"{scratch_dir}/{i + 7}")
+    files = spark.read.parquet(*(f"{scratch_dir}/{i + 7}" for i in range(6)))
+
+    def order(docs):
+        pieces = packing.pack(docs, path, window=64).where("start = 0").orderBy("sequence_id", "offset").collect()
+        return [p["doc_id"] for p in pieces]
+
+    ids = [100 * i + k for i in range(6) for k in range(20)]
+    assert order(files) == order(files.coalesce(1)) == ids
+    assert order(files.orderBy(F.desc("doc_id"))) == ids[::-1]
+    assert order(files.join(files.select("doc_id"), "doc_id").orderBy("doc_id")) == ids
+    assert sorted(order(files.union(files).coalesce(1))) == sorted(ids * 2)
+
+
 def test_mix_comes_near_its_targets(spark):
     assert mixing.share_budget([100, 10, 0], [1, 1, 1], 110, 3) == [80, 30, 0]
     rows = [(i, None if i % 4 == 3 else f"s{i % 4}", 1 + i % 7) for i in range(2000)]
