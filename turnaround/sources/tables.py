@@ -46,6 +46,21 @@ def data_version(spark: SparkSession, path: str) -> str:
     return ";".join(sorted(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}" for f in files))
 
 
+def complete_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the subfolders that hold a finished Spark write."""
+    fs, hroot, jvm = _fs_and_path(spark, root)
+    if not fs.exists(hroot) or not fs.getFileStatus(hroot).isDirectory():
+        return []
+    folders = [status.getPath() for status in fs.listStatus(hroot) if status.isDirectory()]
+    return sorted(f.getName() for f in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS")))
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder; callers pass only folders that they wrote themselves."""
+    fs, hpath, _ = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
+
+
 class VersionedTable:
     """A table stored as complete, numbered versions under one folder."""
 
@@ -54,17 +69,8 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     def complete_versions(self) -> list[int]:
-        fs, hroot, jvm = _fs_and_path(self.spark, self.root)
-        if not fs.exists(hroot) or not fs.getFileStatus(hroot).isDirectory():
-            return []
-        found = []
-        for status in fs.listStatus(hroot):
-            match = _VERSION.match(status.getPath().getName())
-            if match and status.isDirectory():
-                marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(marker):
-                    found.append(int(match.group(1)))
-        return sorted(found)
+        matches = (_VERSION.match(name) for name in complete_folders(self.spark, self.root))
+        return sorted(int(m.group(1)) for m in matches if m)
 
     def _all_version_numbers(self) -> list[int]:
         fs, hroot, _ = _fs_and_path(self.spark, self.root)
