@@ -31,6 +31,11 @@ STATEMENTS = oracle_statements()
 
 # Core queries also checked on the odd-rows folder.
 ODD_CORE = [
+    "annual_regulatory_return",
+    "key_handover_stages",
+    "occupancy_history",
+    "turnaround_any_window",
+    "vacancies_while_let",
     "stage_properties",
     "stage_keys",
     "vacancy_gaps",

@@ -16,11 +16,13 @@ from pyspark.sql import types as T
 from turnaround.operators.intervals import (
     bucket_of,
     coverage_sweep,
+    disjoint_pieces,
     global_sequence,
     nearest_by_date,
     next_in_order,
     overlap_pairs,
     point_in_span_pairs,
+    running_balance,
 )
 
 BASE = dt.date(2024, 1, 1)
@@ -54,6 +56,25 @@ def test_overlap_pairs(spark, left, right, width):
     assert sorted(tuple(r) for r in got) == expected
 
 
+@FAST
+@given(rows=spans, width=st.integers(1, 6))
+def test_disjoint_pieces_hold_each_covered_day_once(spark, rows, width):
+    frame = spark.createDataFrame([(k, day(s), day(s + n), i) for i, (k, s, n) in enumerate(rows)], "key string, a date, b date, id int")
+    pieces = disjoint_pieces(frame, ["key"], ("a", "b"), width).collect()
+    days = [(r["key"], (r["a"] - BASE).days + i) for r in pieces for i in range((r["b"] - r["a"]).days)]
+    assert sorted(days) == sorted({(k, s + i) for k, s, n in rows for i in range(n)})
+    assert all(rows[r["id"]][0] == r["key"] and rows[r["id"]][1] <= (r["a"] - BASE).days for r in pieces)
+
+
+@FAST
+@given(changes=st.lists(st.tuples(st.sampled_from(["a", None]), st.integers(-5, 12), st.integers(-3, 3)), max_size=12))
+def test_running_balance(spark, changes):
+    frame = spark.createDataFrame(changes, "key string, at int, amount int")
+    found = running_balance(frame, ["key"], "at", ["amount"], F.sequence(F.lit(0), F.lit(9))).collect()
+    expected = {(k, at, sum(n for key, when, n in changes if key == k and when <= at)) for k in {c[0] for c in changes} for at in range(10)}
+    assert {tuple(r) for r in found} == expected and len(found) == len(expected)
+
+
 @FAST
 @given(left=spans, points=st.lists(st.tuples(st.sampled_from(["a", "b"]), st.one_of(st.none(), st.integers(-3, 60))), max_size=12), width=st.integers(1, 6))
 def test_point_in_span_pairs(spark, left, points, width):

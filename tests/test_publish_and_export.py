@@ -5,42 +5,60 @@ from __future__ import annotations
 import datetime as dt
 import os
 import shutil
+from dataclasses import replace
 
 from builders import register_frame, sources
 from pyspark.sql import functions as F
 
 from turnaround.plans.model import Sources, VacancyModel
-from turnaround.plans.refresh import read_published, refresh
+from turnaround.plans.refresh import refresh
 from turnaround.settings import ModelSettings
 from turnaround.sources import export
 from turnaround.sources import registers as reg
+from turnaround.sources.catalog import PublishedDatabase
 from turnaround.streaming.exceptions import run_exception_stream, tenancy_stream
 
 AS_AT = dt.date(2026, 6, 30)
 
 
-def test_refresh_publishes_complete_tables_and_reruns_cleanly(spark, data_dir, scratch_dir):
+def test_refresh_publishes_complete_tables_and_replaces_them(spark, data_dir, scratch_dir):
     folder = f"{data_dir}/sf0.001"
-    root = f"{scratch_dir}/vacancy_reporting"
+    database = PublishedDatabase(spark, "published_whole", f"{scratch_dir}/vacancy_reporting")
     settings = ModelSettings(as_at=AS_AT)
     src = Sources.from_folder(spark, folder)
-    manifest = {r["table_name"]: r["row_count"] for r in refresh(spark, src, root, settings, f"{folder}/rule_history.parquet").collect()}
-    assert len(manifest) == 11
+    rules = f"{folder}/rule_history.parquet"
+    earlier = {r["table_name"]: r["row_count"] for r in refresh(spark, src, database, replace(settings, as_at=dt.date(2020, 1, 1)), rules).collect()}
+    held = database.read("fact_vacancy_day_vic")
+    manifest = {r["table_name"]: r["row_count"] for r in refresh(spark, src, database, settings, rules).collect()}
+    assert len(manifest) == 11 and earlier["fact_vacancy_day_vic"] < manifest["fact_vacancy_day_vic"]
     model = VacancyModel(spark, src, settings)
     for name, df in model.published_tables().items():
-        assert manifest[name] == df.count(), name
-        assert read_published(spark, root, name).count() == manifest[name]
-    again = {r["table_name"]: r["row_count"] for r in refresh(spark, src, root, settings, f"{folder}/rule_history.parquet").collect()}
-    assert again == manifest
-    assert sorted(os.listdir(f"{root}/fact_vacancy_interval_vic")) == ["v=1", "v=2"]
+        published = spark.table(f"published_whole.{name}")
+        assert manifest[name] == df.count() == published.count(), name
+        assert published.columns == df.columns
+        # Of the two folders of a table, only the one in use has rows.
+        assert sum(spark.read.parquet(f"{database.folder}/{name}/{side}").count() for side in "ab") == manifest[name]
+    assert held.columns == model.vacancy_day_fact.columns
 
 
 def test_refresh_bootstraps_missing_rules(spark, data_dir, scratch_dir):
     src = Sources.from_folder(spark, f"{data_dir}/sf0.001")
-    root = f"{scratch_dir}/vacancy_reporting"
-    manifest = {r["table_name"]: r["row_count"] for r in refresh(spark, src, root, ModelSettings(as_at=AS_AT)).collect()}
+    database = PublishedDatabase(spark, "published_first", f"{scratch_dir}/vacancy_reporting")
+    manifest = {r["table_name"]: r["row_count"] for r in refresh(spark, src, database, ModelSettings(as_at=AS_AT)).collect()}
     assert manifest["dim_active_vacancy_rule_parameters"] == 8
-    assert os.path.isdir(f"{root}/cfg_vacancy_rule_parameters/v=1")
+    assert os.path.isdir(f"{database.folder}/cfg_vacancy_rule_parameters/v=1")
+
+
+def test_names_move_only_to_whole_tables(spark, scratch_dir):
+    database = PublishedDatabase(spark, "published_steps", scratch_dir)
+    database.publish({"one": spark.range(3), "two": spark.range(4)})
+    # A publication that stops before the names move, half of its first table written.
+    spark.range(9).write.parquet(database.free_folder("one"))
+    assert (database.read("one").count(), database.read("two").count()) == (3, 4)
+    # A table may be derived from its own last version, with other columns.
+    database.publish({"one": database.read("one").selectExpr("id", "id + 1 AS more")})
+    assert database.read("one").columns == ["id", "more"] and database.read("one").count() == 3
+    assert database.read("two").count() == 4
 
 
 def test_half_written_version_is_not_read(spark, data_dir, scratch_dir):

@@ -40,7 +40,7 @@ def parse_text_date(column: Column | str) -> Column:
 
 
 def lit_date(value: dt.date) -> Column:
-    return F.lit(value).cast("date")
+    return F.lit(value.isoformat()).cast("date")
 
 
 def day_number(column: Column | str) -> Column:

@@ -14,19 +14,20 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnaround.plans import checks, reports
+from turnaround.plans import checks, occupancy, reports, windows
 from turnaround.plans.measures import Selection
-from turnaround.plans.model import EXCEPTION_COLUMNS, Sources, VacancyModel
+from turnaround.plans.model import EXCEPTION_COLUMNS, Sources, VacancyModel, published_names
 from turnaround.plans.refresh import refresh
 from turnaround.scratch import scratch_path
 from turnaround.session import checkpoint_base
 from turnaround.settings import ModelSettings, ReportWindow
 from turnaround.sources import export
+from turnaround.sources.catalog import PublishedDatabase
 from turnaround.sources.rules import (
     active_rules,
     apply_rule_updates,
@@ -66,6 +67,7 @@ class ReportConfig:
 
 
 STANDARD_REPORT = ReportConfig()
+HISTORY = ReportWindow(dt.date.min, STANDARD_REPORT.window.last)
 
 
 def _model(spark: SparkSession, folder: str, config: ReportConfig = STANDARD_REPORT, **kwargs) -> VacancyModel:
@@ -252,8 +254,29 @@ def monthly_turnaround_trend(spark, folder):
 
 def quarterly_turnaround_trend(spark, folder):
     """Every quarter from the first vacancy day to the end of the report window."""
-    history = ReportWindow(dt.date(1900, 1, 1), STANDARD_REPORT.window.last)
-    return reports.turnaround_trend(_model(spark, folder), history, "quarter")
+    return reports.turnaround_trend(_model(spark, folder), HISTORY, "quarter")
+
+
+def annual_regulatory_return(spark, folder):
+    """Every year from the first vacancy day, for each entity and for all of them; the last year ends with the report window."""
+    return reports.annual_return(_model(spark, folder), HISTORY)
+
+
+def turnaround_any_window(spark, folder):
+    return windows.quarter_windows(_model(spark, folder), STANDARD_REPORT.window.last)
+
+
+def occupancy_history(spark, folder):
+    """Month ends since January 2000."""
+    return occupancy.occupancy_history(_model(spark, folder), dt.date(2000, 1, 1), STANDARD_REPORT.window.last)
+
+
+def vacancies_while_let(spark, folder):
+    return occupancy.vacancies_while_let(_model(spark, folder))
+
+
+def key_handover_stages(spark, folder):
+    return reports.key_handover_stages(_model(spark, folder))
 
 
 def segment_measures(spark, folder):
@@ -432,16 +455,26 @@ def key_date_parse_failures(spark, folder):
 
 
 # ------------------------------------------------------------ refresh, stream
+def _publish(spark, folder, settings=STANDARD_REPORT.settings):
+    """Publish the folder's registers to the warehouse's output database."""
+    database = PublishedDatabase(spark, STANDARD_REPORT.database, database_root(spark))
+    rules = f"{folder.rstrip('/')}/rule_history.parquet"
+    return database, refresh(spark, Sources.from_folder(spark, folder), database, settings, rules)
+
+
 def vacancy_model_refresh(spark, folder):
-    """The full refresh, publishing to the warehouse's output database."""
-    sources = Sources.from_folder(spark, folder)
-    return refresh(
-        spark,
-        sources,
-        database_root(spark),
-        STANDARD_REPORT.settings,
-        rule_table=f"{folder.rstrip('/')}/rule_history.parquet",
-    )
+    """The full refresh; returns the row count of each published table."""
+    return _publish(spark, folder)[1]
+
+
+def published_tables_by_name(spark, folder):
+    """Publish as at the end of the month before, then as at the report date; return what each name reads."""
+    earlier = STANDARD_REPORT.settings.as_at.replace(day=1) - dt.timedelta(days=1)
+    _publish(spark, folder, replace(STANDARD_REPORT.settings, as_at=earlier))
+    database, _ = _publish(spark, folder)
+    tables = {name: database.read(name) for name in published_names(STANDARD_REPORT.settings.state)}
+    rows = [(name, len(table.columns), table.count()) for name, table in tables.items()]
+    return spark.createDataFrame(rows, "table_name string, column_count int, row_count bigint")
 
 
 def overlap_exceptions_stream(spark, folder):

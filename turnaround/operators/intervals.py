@@ -271,3 +271,38 @@ def coverage_sweep(rows: DataFrame, group: Sequence[str], priority: Sequence[Col
             "_win_lo": F.greatest(F.col("_a"), F.coalesce(F.col("_prev_end"), F.col("_a"))),
         }
     )
+
+
+def disjoint_pieces(df: DataFrame, keys: Sequence[str], span: tuple[str, str], width: int) -> DataFrame:
+    """Cut each span to the days that no earlier span of its key has, so that every covered day is in one piece.
+
+    Earlier is by start, then by end.  The largest end so far is taken inside each (key, bucket of
+    the start) and carried on from earlier buckets through a table with one row per
+    bucket of a key.  Spans without days of their own, empty and inverted ones and
+    those with a null key are left out; the other columns stay.
+    """
+    s, e = span
+    b = "_dp_bucket"
+    rows = df.where(F.col(s) < F.col(e)).withColumn(b, bucket_of(F.col(s), width)).repartition(*keys, b)
+    before = Window.partitionBy(*keys, b).orderBy(s, e).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_dp_end", F.max(e).over(before))
+    ends = rows.groupBy(*keys, b).agg(F.max(e).alias("_dp_last"))
+    earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.select(*keys, b, F.max("_dp_last").over(earlier).alias("_dp_carried"))
+    own_start = F.greatest(F.col(s), F.col("_dp_end"), F.col("_dp_carried"))
+    pieces = rows.join(ends, [*keys, b]).withColumn(s, own_start)
+    return pieces.where(F.col(s) < F.col(e)).select(*df.columns)
+
+
+def running_balance(events: DataFrame, by: Sequence[str], date: str, amounts: Sequence[str], dates: Column) -> DataFrame:
+    """Running sums of dated changes per group of ``by``, at each of ``dates`` (an array that holds all event dates wanted).
+
+    Events are summed per group and date first, so a window sees one row per
+    date of a group.
+    """
+    sums = events.groupBy(*by, date).agg(*[F.sum(a).alias(a) for a in amounts])
+    grid = sums.select(*by).distinct().withColumn(date, F.explode(dates))
+    rows = grid.withColumn("_wanted", F.lit(True)).unionByName(sums, allowMissingColumns=True)
+    totals = rows.groupBy(*by, date).agg(F.max("_wanted").alias("_wanted"), *[F.coalesce(F.sum(a), F.lit(0)).alias(a) for a in amounts])
+    so_far = Window.partitionBy(*by).orderBy(date).rowsBetween(Window.unboundedPreceding, 0)
+    return totals.select(*by, date, "_wanted", *[F.sum(a).over(so_far).alias(a) for a in amounts]).where("_wanted").drop("_wanted")

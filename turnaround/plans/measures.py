@@ -138,8 +138,8 @@ def measures(per_vacancy: DataFrame, by: list[str] | None = None, targets: tuple
 
 
 def period_totals(model: VacancyModel, window: ReportWindow, period: str = "month", distinct_days: bool = False) -> DataFrame:
-    """Per vacancy and calendar month or quarter of the window, the sums of that period only."""
-    months = {"month": 1, "quarter": 3}[period]
+    """Per vacancy and calendar month, quarter or year of the window, the sums of that period only."""
+    months = {"month": 1, "quarter": 3, "year": 12}[period]
     segments = model.distinct_day_segments if distinct_days else model.day_segments
     inside = segments.where(
         (F.col("seg_start") < lit_date(window.end_exclusive)) & (F.col("seg_end") > lit_date(window.first))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnaround.functions.dates import lit_date
@@ -82,6 +82,62 @@ def turnaround_trend(model: VacancyModel, window: ReportWindow, period: str = "m
     ).orderBy(period)
 
 
+def annual_return(model: VacancyModel, window: ReportWindow) -> DataFrame:
+    """Measures per calendar year for each entity, and for all together in rows with is_total."""
+    totals = M.period_totals(model, window, "year").join(model.vacancies.select("vacancy_id", "entity"), "vacancy_id")
+    rows = totals.groupingSets([["year", "entity"], ["year"]], "year", "entity").agg(
+        (F.grouping("entity") == 1).alias("is_total"), *M.measure_columns(model.settings.targets)
+    )
+    return M.with_ratios(rows).select(
+        F.year("year").alias("year"),
+        "is_total",
+        "entity",
+        "vacancy_count",
+        "vacancy_days",
+        "tenantable_days",
+        "untenantable_days",
+        "average_vacancy_days",
+        "le_21_count",
+        "le_48_count",
+        "pct_le_21",
+        "pct_le_48",
+    )
+
+
+HANDOVER_STAGES = {
+    "received_to_inspection": ("date_received_from_tenant", "outgoing_inspection_date"),
+    "inspection_to_notified": ("outgoing_inspection_date", "contractor_notified_date"),
+    "notified_to_collected": ("contractor_notified_date", "contractor_collect_key_date"),
+    "collected_to_returned": ("contractor_collect_key_date", "contractor_return_key_date"),
+}
+
+
+def key_handover_stages(model: VacancyModel) -> DataFrame:
+    """Days between successive key milestones per entity; each key counts once, repeated rows are copies.
+
+    Lengths are counted first, and the exact median is read from the running
+    count of each length, so no entity's records are sorted in one task.
+    """
+    lengths = F.array(*[
+        F.struct(F.lit(stage).alias("stage"), F.datediff(end, start).alias("days")) for stage, (start, end) in HANDOVER_STAGES.items()
+    ])
+    keys = model.keys.groupBy("property_id", "key_id").agg(F.first(lengths).alias("lengths"))
+    keys = keys.join(model.property_dimension.select("property_id", "entity"), "property_id")
+    counts = keys.select("entity", F.explode("lengths").alias("l")).select("entity", "l.*").where("days is not null")
+    counts = counts.groupBy("entity", "stage", "days").agg(F.count("*").alias("n"))
+    group = Window.partitionBy("entity", "stage")
+    ranked = counts.withColumns({"up_to": F.sum("n").over(group.orderBy("days")), "total": F.sum("n").over(group)})
+    # The middle places, counted from 1, are one place for an odd number of records.
+    holds = lambda place: (F.col("up_to") - F.col("n") < place) & (place <= F.col("up_to"))
+    lower, upper = F.floor((F.col("total") + 1) / 2), F.floor(F.col("total") / 2) + 1
+    return ranked.groupBy("entity", "stage").agg(
+        F.sum("n").alias("record_count"),
+        (F.sum(F.col("n") * F.col("days")) / F.sum("n")).alias("average_days"),
+        ((F.max(F.when(holds(lower), F.col("days"))) + F.max(F.when(holds(upper), F.col("days")))) / 2).alias("median_days"),
+        F.sum(F.when(F.col("days") < 0, F.col("n")).otherwise(0)).alias("out_of_order_count"),
+    )
+
+
 def segment_measures(model: VacancyModel, window: ReportWindow, selection: M.Selection) -> DataFrame:
     return summary_kpis(model, window, selection)
 
