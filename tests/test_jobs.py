@@ -37,6 +37,15 @@ def test_jobs_follow_replaced_registers(spark, folder):
     assert 0 < jobs.property_dimension(spark, folder).count() < properties
     assert ids(jobs.overlap_exceptions_stream(spark, folder)) == ids(jobs.overlap_exceptions(spark, folder))
     assert not spark.sparkContext._jsc.getPersistentRDDs()
+    # Tenancies replaced and removed, then added in a file of their own.
+    added = spark.read.parquet(f"{folder}/tenancy_register.parquet").where("tenancyid % 3 = 0")
+    added = spark.createDataFrame(added.toArrow(), added.schema)
+    replace(spark, folder, "tenancy_register", "tenancyid % 3 != 0")
+    fewer = ids(jobs.overlap_exceptions_stream(spark, folder))
+    assert fewer == ids(jobs.overlap_exceptions(spark, folder)) != []
+    added.coalesce(1).write.mode("append").parquet(f"{folder}/tenancy_register.parquet")
+    more = ids(jobs.overlap_exceptions_stream(spark, folder))
+    assert more == ids(jobs.overlap_exceptions(spark, folder)) and len(more) > len(fewer)
 
 
 def test_rule_listings_and_published_rules(spark, folder):

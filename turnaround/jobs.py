@@ -477,17 +477,30 @@ def published_tables_by_name(spark, folder):
     return spark.createDataFrame(rows, "table_name string, column_count int, row_count bigint")
 
 
+def _stream_folder(spark, base, register):
+    """Where the stream keeps its table and progress: a new folder once a file that it has read changed or went."""
+    files = set(data_version(spark, register).split(";"))
+    seen = VersionedTable(spark, f"{base}/seen")
+    known = seen.read().collect() if seen.exists() else []
+    run = max((row["run"] for row in known), default=0)
+    if not {row["file"] for row in known} <= files:
+        run += 1
+    seen.write(spark.createDataFrame([(run, file) for file in sorted(files)], "run int, file string"))
+    return f"{base}/run-{run}"
+
+
 def overlap_exceptions_stream(spark, folder):
     """Stream the folder's tenancy register through the exception job and return the accumulated table.
 
     Progress is kept under the configured checkpoint folder, for one state of
-    the properties, voids, rules and settings: a later run resumes with new
-    tenancy files, and starts over when any of the others changed.
+    the properties, voids, rules and settings.  A later run goes on with tenancy
+    files that were added; it starts over when one that it has read was
+    replaced or removed, or when any of the others changed.
     """
     model = _model(spark, folder)
     folder = folder.rstrip("/")
     static = [data_version(spark, f"{folder}/{name}.parquet") for name in ("property_register", "void_register", "rule_history")]
     key = hashlib.sha256("|".join([folder, *static, repr(model.settings), *EXCEPTION_COLUMNS]).encode()).hexdigest()[:16]
-    base = f"{checkpoint_base(spark)}/overlap_exceptions_stream/{key}"
-    stream = tenancy_stream(spark, f"{folder}/tenancy_register.parquet")
-    return run_exception_stream(model, stream, f"{base}/table", f"{base}/progress")
+    register = f"{folder}/tenancy_register.parquet"
+    base = _stream_folder(spark, f"{checkpoint_base(spark)}/overlap_exceptions_stream/{key}", register)
+    return run_exception_stream(model, tenancy_stream(spark, register), f"{base}/table", f"{base}/progress")

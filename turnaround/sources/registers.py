@@ -233,10 +233,10 @@ STAGED_TENANCY_COLUMNS = [c.staged for c in TENANCY.columns] + [
 ]
 
 
-def stage_tenancies(source: DataFrame, offset_days: int) -> DataFrame:
-    """Staged tenancy rows of every state; rows without a property are dropped, repeats stay."""
-    staged = _shifted(source.select(*TENANCY.staged_columns()), TENANCY.date_columns, offset_days)
-    return staged.where(F.col("property_id").isNotNull()).select(*STAGED_TENANCY_COLUMNS)
+def stage_tenancies(source: DataFrame, offset_days: int, kept: tuple[str, ...] = ()) -> DataFrame:
+    """Staged tenancy rows of every state, with the source's columns ``kept``; rows without a property are dropped, repeats stay."""
+    staged = _shifted(source.select(*TENANCY.staged_columns(), *kept), TENANCY.date_columns, offset_days)
+    return staged.where(F.col("property_id").isNotNull()).select(*STAGED_TENANCY_COLUMNS, *kept)
 
 
 STAGED_VOID_COLUMNS = [c.staged for c in VOID.columns] + ["raw_void_start_date", "raw_void_end_date"]
