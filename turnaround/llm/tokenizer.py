@@ -10,8 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Words kept by one Python worker; the cache starts anew beyond them.
+# Words kept by one Python worker, and their bytes; the cache starts anew beyond either.
 CACHED_WORDS = 800_000
+CACHED_BYTES = 64_000_000
 # Documents are encoded in slices of about this many bytes.
 SLICE_BYTES = 8_000_000
 JOINED_WORDS = 1000
@@ -70,6 +71,8 @@ class TextEncoder:
             self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         one, other, both = self._library(["one,", "Other", " one,\n  Other "])
         self.by_word = one + other == both
+        apart, together = self._library(["one , other .", "One,OTHER."])
+        self.plain_forms = self.by_word and apart == together
         self._clear()
 
     def _library(self, texts: list[str]) -> list[list[int]]:
@@ -79,6 +82,7 @@ class TextEncoder:
         self.slot: dict[str, int] = {}
         self.ids = np.zeros(1 << 20, np.uint32)
         self.start = np.zeros(1 << 18, np.int64)  # word i has ids[start[i]:start[i + 1]]
+        self.bytes = 0
 
     def _add(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
         n = len(self.slot)
@@ -111,13 +115,26 @@ class TextEncoder:
             found = self._library(single)
             self._add(single, np.array([i for x in found for i in x], np.uint32), np.array([len(x) for x in found]))
 
+    def _plain(self, texts: pa.Array) -> pa.Array:
+        """Fewer different words where the tokenizer sees no difference: no capitals, and a blank before , and . of a word.
+
+        Texts with special tokens' brackets, or with accents that could join a
+        small letter but not its capital, stay as they are.
+        """
+        if not self.plain_forms:
+            return texts
+        plain = pc.replace_substring_regex(pc.ascii_lower(texts), "([a-z])([,.])", r"\1 \2")
+        return pc.if_else(pc.match_substring_regex(texts, "<[|]|[\u0300-\u036f]"), texts, plain)
+
     def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Slots of all words, in order, and where each text's words begin."""
-        lists = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        lists = pc.split_pattern(pc.replace_substring(self._plain(pc.fill_null(texts, "")), "\n", " "), " ")
         coded = lists.flatten().dictionary_encode()
         words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.slot) + len(words) > CACHED_WORDS:
+        size = pc.sum(pc.binary_length(coded.dictionary)).as_py() or 0
+        if len(self.slot) + len(words) > CACHED_WORDS or self.bytes + size > CACHED_BYTES:
             self._clear()
+        self.bytes += size
         if new := [w for w in words if w not in self.slot]:
             self._learn(new)
         slots = np.fromiter(map(self.slot.__getitem__, words), np.int64, len(words))
