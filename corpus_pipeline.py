@@ -15,8 +15,9 @@ from turnaround.scratch import written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; a text that is null or has no letter goes."""
-    return identify(docs, learn(docs)).where(f"lang_pred != '{UNKNOWN}'").select(*docs.columns)
+    """Documents whose language can be told, with it as their lang; a text that is null or has no letter goes."""
+    found = identify(docs, learn(docs)).where(f"lang_pred != '{UNKNOWN}'")
+    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

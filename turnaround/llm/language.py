@@ -33,11 +33,13 @@ def features(text: str) -> np.ndarray:
     return counts / np.linalg.norm(counts)
 
 
-def linear_svm(x: np.ndarray, positive: np.ndarray, penalty: float = 1e-3, steps: int = 200) -> np.ndarray:
-    """Weights (and a bias, last) of a linear support vector machine with squared hinge loss."""
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
-    y = np.where(positive, 1, -1).astype(np.float32)
-    share = np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~positive).sum())).astype(np.float32)
+def linear_svm(x: np.ndarray, side: np.ndarray, penalty: float = 1e-3, steps: int = 200) -> np.ndarray:
+    """Weights of a linear support vector machine with squared hinge loss.
+
+    ``side`` is 1, -1, or 0 for rows that take no part; so all classifiers share one matrix.
+    """
+    y = side.astype(np.float32)
+    share = np.where(side > 0, 0.5 / max(1, (side > 0).sum()), 0.5 / max(1, (side < 0).sum())).astype(np.float32)
     weights = ahead = np.zeros(x.shape[1], np.float32)
     for step in range(steps):
         short = np.maximum(0, 1 - y * (x @ ahead)) * y * share
@@ -88,12 +90,19 @@ def learn(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield pd.DataFrame({"lang": frame["lang"], "features": [features(t).tobytes() for t in frame["text"]]})
+            vectors = [features(text) for text in frame["text"]]
+            places = [np.flatnonzero(v).astype(np.uint16) for v in vectors]
+            values = [v[p].tobytes() for v, p in zip(vectors, places, strict=True)]
+            yield pd.DataFrame({"lang": frame["lang"], "places": [p.tobytes() for p in places], "values": values})
 
     sample = labelled.where(chosen).select("lang", "text").distinct()
-    rows = sample.mapInPandas(describe, "lang string, features binary").collect()
-    x = np.array([np.frombuffer(row["features"], np.float32) for row in rows]).reshape(-1, FEATURES)
+    rows = sample.mapInPandas(describe, "lang string, places binary, values binary").collect()
     langs = np.array([row["lang"] for row in rows])
+    x = np.zeros((len(rows), FEATURES + 1), np.float32)
+    x[:, -1] = 1  # for the bias
+    for i, row in enumerate(rows):
+        x[i, np.frombuffer(row["places"], np.uint16)] = np.frombuffer(row["values"], np.float32)
+    del rows
     family_of = {lang: family for family, members in FAMILIES.items() for lang in members}
     families: dict[str, list[str]] = {}
     for lang in counts:
@@ -102,7 +111,7 @@ def learn(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
     weights = []
     for a, b in duels:
         first, second = (np.isin(langs, families.get(name, [name])) for name in (a, b))
-        weights.append(linear_svm(x[first | second], first[first | second]))
+        weights.append(linear_svm(x, first.astype(int) - second))
     return LanguageModel(families, duels, np.array(weights).T.reshape(FEATURES + 1, len(duels)))
 
 

@@ -63,6 +63,7 @@ def tokenised(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
                 ]
                 yield pa.record_batch(columns, ["doc_id", "file", "block", "part", "stretch", "before", "tokens", "ids"])
                 at += len(texts)
+        words.release()
 
     return with_source_block(docs).mapInArrow(encode, IDS_SCHEMA)
 

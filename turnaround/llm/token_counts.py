@@ -55,6 +55,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
                 names = pa.array([version] * len(part))
                 yield pa.record_batch([batch["digest"].slice(at, len(part)), names, counts], ["digest", "tokenizer", "n_tokens"])
                 at += len(part)
+        words.release()
 
     distinct.select("digest", "text").mapInArrow(encode, CACHE_SCHEMA).write.mode("append").parquet(cache_path)
     return keys.join(_cached(spark, cache_path, version), "digest").select("doc_id", "n_bytes", "n_tokens")

@@ -11,10 +11,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Words kept by one Python worker, and their bytes; the cache starts anew beyond either.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 400_000
 CACHED_BYTES = 64_000_000
 # Documents are encoded in slices of about this many bytes.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 JOINED_WORDS = 1000
 
 _loaded: dict[str, TextEncoder] = {}
@@ -32,7 +32,7 @@ def read_tokenizer(path: str) -> tuple[str, str]:
 
 
 def encoder(content: str, version: str) -> TextEncoder:
-    """This worker's encoder for a tokenizer; it and its cache outlive a task."""
+    """This worker's encoder for a tokenizer; it outlives a task."""
     if version not in _loaded:
         _loaded[version] = TextEncoder(content)
     return _loaded[version]
@@ -78,6 +78,11 @@ class TextEncoder:
     def _library(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def release(self) -> None:
+        """Forget all words at the end of a task, so that an idle worker takes little memory from the next stages."""
+        self._clear()
+        pa.default_memory_pool().release_unused()
+
     def _clear(self) -> None:
         self.slot: dict[str, int] = {}
         self.ids = np.zeros(1 << 20, np.uint32)
