@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest, xxh64_intdigest
@@ -61,22 +62,21 @@ def min_max_signature(hashes: np.ndarray) -> tuple[np.ndarray, bytes]:
 
 
 def _signed(docs: DataFrame, width: int) -> DataFrame:
-    def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            sets = [shingles(text, width) for text in frame["text"]]
-            signatures = [min_max_signature(s) if len(s) else (None, None) for s in sets]
-            yield pd.DataFrame(
-                {
-                    "doc_id": frame["doc_id"],
-                    "n_shingles": [len(s) for s in sets],
-                    "content": [xxh3_128_digest(s.tobytes()) for s in sets],
-                    "bands": [bands for bands, _ in signatures],
-                    "sketch": [sketch for _, sketch in signatures],
-                }
-            )
+    names = ["doc_id", "n_shingles", "content", "bands", "sketch"]
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for text in batch["text"]:
+                found = shingles(text.as_py(), width)
+                bands, sketch = min_max_signature(found) if len(found) else (None, None)
+                rows.append((len(found), xxh3_128_digest(found.tobytes()), bands, sketch))
+            columns = zip(*rows) if rows else [[]] * 4
+            types = (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary())
+            yield pa.record_batch([batch["doc_id"], *(pa.array(c, t) for c, t in zip(columns, types, strict=True))], names)
 
     schema = "doc_id long, n_shingles long, content binary, bands array<long>, sketch binary"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(sign, schema)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, schema)
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -86,20 +86,21 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> D
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(small_side(nodes, nodes.count()), "doc_id", "left_semi")
     texts = texts.dropDuplicates(["doc_id"])
 
-    def test(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # One text at a time leaves Arrow's memory, as a batch may hold many long ones.
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, first = None, None
-        for frame in frames:
+        for batch in batches:
             similar = []
-            for a, one, other in zip(frame["a"], frame["text_a"], frame["text_b"], strict=True):
+            for a, one, other in zip(batch["a"].to_pylist(), batch["text_a"], batch["text_b"], strict=True):
                 if a != last:
-                    last, first = a, shingles(one, width)
-                second = shingles(other, width)
+                    last, first = a, shingles(one.as_py(), width)
+                second = shingles(other.as_py(), width)
                 common = len(np.intersect1d(first, second, assume_unique=True))
                 similar.append(100 * common >= percent * (len(first) + len(second) - common))
-            yield frame.loc[similar, ["a", "b"]]
+            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
     named = lambda side: texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
-    return written(pairs.join(named("b"), "b").join(named("a"), "a").mapInPandas(test, "a long, b long"), "confirmed-links")
+    return written(pairs.join(named("b"), "b").join(named("a"), "a").mapInArrow(test, "a long, b long"), "confirmed-links")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
