@@ -32,7 +32,12 @@ STATEMENTS = oracle_statements()
 # Core queries also checked on the odd-rows folder.
 ODD_CORE = [
     "annual_regulatory_return",
+    "entity_turnaround_by_origin",
     "key_handover_stages",
+    "keys_match_agreement",
+    "relet_time_curve",
+    "vacancy_interval_fact",
+    "void_reason_breakdown",
     "occupancy_history",
     "turnaround_any_window",
     "vacancies_while_let",

@@ -279,6 +279,18 @@ def key_handover_stages(spark, folder):
     return reports.key_handover_stages(_model(spark, folder))
 
 
+def entity_turnaround_by_origin(spark, folder):
+    return reports.entity_turnaround_by_origin(_model(spark, folder), STANDARD_REPORT.window)
+
+
+def void_reason_breakdown(spark, folder):
+    return reports.void_reason_breakdown(_model(spark, folder), STANDARD_REPORT.window)
+
+
+def relet_time_curve(spark, folder):
+    return reports.relet_time_curve(_model(spark, folder))
+
+
 def segment_measures(spark, folder):
     return reports.segment_measures(_model(spark, folder), STANDARD_REPORT.window, STANDARD_REPORT.segment)
 
@@ -436,6 +448,10 @@ def check_property_attributes(spark, folder):
     return checks.check_property_attributes(_model(spark, folder))
 
 
+def keys_match_agreement(spark, folder):
+    return checks.keys_match_agreement(_model(spark, folder))
+
+
 def duplicate_property_records(spark, folder):
     return checks.duplicate_property_records(Sources.from_folder(spark, folder).property)
 

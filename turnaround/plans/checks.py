@@ -149,8 +149,7 @@ def check_property_attributes(model: VacancyModel) -> DataFrame:
         (f"audit_tenancy_{s}", model.audit_tenancy, "tenancy_id", "property_current_stage"),
         (f"audit_void_{s}", model.audit_void, "void_id", "property_current_stage"),
         (f"audit_keys_{s}", model.audit_keys, "key_id", "property_current_stage"),
-        # The interval fact carries these three columns unchanged from the numbered vacancies.
-        (f"fact_vacancy_interval_{s}", model.vacancies, "vacancy_id", "current_stage"),
+        (f"fact_vacancy_interval_{s}", model.vacancy_interval_fact, "vacancy_id", "current_stage"),
     ]
     out = None
     for table, df, id_col, stage_col in sources:
@@ -187,6 +186,28 @@ def check_property_attributes(model: VacancyModel) -> DataFrame:
     return out
 
 
+def keys_match_agreement(model: VacancyModel) -> DataFrame:
+    """Compare the key record matched to a vacancy by date with those that its voids name.
+
+    Only vacancies with a void that names a key record are judged: ``same`` when
+    the match is a named one, ``other`` when a named one was there to be chosen,
+    ``unusable`` when none of them is a record of the vacancy's property.
+    """
+    named = model.vacancy_void_pairs.where(F.col("key_register_engagement_id").isNotNull())
+    named = named.select("vacancy_id", "property_id", F.col("key_register_engagement_id").alias("key_id")).distinct()
+    usable = model.keys.select("property_id", "key_id", F.lit(True).alias("usable")).distinct()
+    matched = model.vacancy_keys_match.select("vacancy_id", F.col("key_id").alias("matched_key_id"))
+    judged = named.join(usable, ["property_id", "key_id"], "left").join(matched, "vacancy_id", "left")
+    agreement = (
+        F.when(F.bool_or(F.col("key_id") == F.col("matched_key_id")), "same")
+        .when(F.bool_or("usable"), "other")
+        .otherwise("unusable")
+    )
+    return judged.groupBy("vacancy_id", "property_id", "matched_key_id").agg(
+        F.count("*").alias("named_key_count"), agreement.alias("agreement")
+    )
+
+
 def check_published_rules(published: DataFrame, updates: DataFrame) -> DataFrame:
     """Batch rows compared with the published active rule of the same name after the update."""
     pub = published.select(

@@ -486,6 +486,53 @@ def open_vacancies_as_at(model: VacancyModel, as_at: dt.date) -> DataFrame:
     )
 
 
+def entity_turnaround_by_origin(model: VacancyModel, window: ReportWindow) -> DataFrame:
+    """Turnaround per entity, apart for new properties and for those a tenant left."""
+    by = ["entity", "vacancy_origin"]
+    per_vacancy = M.vacancy_window_totals(model, window, attributes=tuple(by))
+    left_out = ("other_days", "gt_21_count", "gt_48_count")
+    return M.measures(per_vacancy, by, model.settings.targets).drop(*left_out)
+
+
+def void_reason_breakdown(model: VacancyModel, window: ReportWindow) -> DataFrame:
+    """What keeps properties unlettable: untenantable days by void reason and property condition.
+
+    A day under two voids counts for each of them.  Codes make the groups;
+    their descriptions vary in spelling, and the greatest one is shown.
+    """
+    codes = ["void_reason_code", "void_property_condition_code"]
+    texts = [F.max(name).alias(name) for name in ("void_reason", "void_property_condition")]
+    days = M.clipped_length(F.col("seg_start"), F.col("seg_end"), window.first, window.end_exclusive)
+    blocked = model.day_segments.where("is_void").withColumn("days", days).where("days > 0")
+    # First by vacancy, so that counting vacancies needs no distinct over a whole group.
+    per_vacancy = blocked.groupBy(*codes, "vacancy_id").agg(F.sum("days").alias("days"), *texts)
+    groups = per_vacancy.groupBy(*codes).agg(
+        *texts, F.sum("days").alias("untenantable_days"), F.count("*").alias("vacancy_count")
+    )
+    # One row for each pair of codes is left, few enough for one window.
+    share = F.col("untenantable_days") / F.sum("untenantable_days").over(Window.partitionBy(F.lit(1)))
+    return groups.withColumn("untenantable_share", share)
+
+
+def relet_time_curve(model: VacancyModel) -> DataFrame:
+    """Per entity, the share of vacancies still unlet after each number of days (Kaplan-Meier estimate).
+
+    A vacancy that is open, or ended with its property, was at risk of being
+    relet for as long as it lasted and never counts as relet.  The windows run
+    over one row for each length that occurs, not over vacancies.
+    """
+    relet = F.col("vacancy_end_exclusive") == F.col("vacancy_end_tenancy_start_date")
+    lengths = model.vacancies.groupBy("entity", F.col("full_vacancy_days").alias("days")).agg(
+        F.count("*").alias("lasted"), F.count_if(relet).alias("relet_count")
+    )
+    entity = Window.partitionBy("entity")
+    by_length = entity.orderBy("days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at_risk = F.sum("lasted").over(entity) - F.sum("lasted").over(by_length) + F.col("lasted")
+    still_unlet = F.product(1 - F.col("relet_count") / F.col("at_risk_count")).over(by_length)
+    curve = lengths.withColumn("at_risk_count", at_risk).withColumn("share_unlet", still_unlet)
+    return curve.where("relet_count > 0").select("entity", "days", "at_risk_count", "relet_count", "share_unlet")
+
+
 def date_dimension(model: VacancyModel) -> DataFrame:
     """Calendar of every day from the first vacancy day to the last, with year, quarter and month.
 
