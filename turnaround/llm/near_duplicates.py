@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest, xxh64_intdigest
 
 from turnaround.llm.graph import components
+from turnaround.llm.memory import give_back_memory
 from turnaround.scratch import small_side, written
 
 # A band joins the minimum and maximum of three permutations.  Texts of similarity 0.8 share
@@ -74,6 +75,7 @@ def _signed(docs: DataFrame, width: int) -> DataFrame:
             columns = zip(*rows) if rows else [[]] * 4
             types = (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary())
             yield pa.record_batch([batch["doc_id"], *(pa.array(c, t) for c, t in zip(columns, types, strict=True))], names)
+        give_back_memory()
 
     schema = "doc_id long, n_shingles long, content binary, bands array<long>, sketch binary"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, schema)
@@ -98,6 +100,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> D
                 common = len(np.intersect1d(first, second, assume_unique=True))
                 similar.append(100 * common >= percent * (len(first) + len(second) - common))
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+        give_back_memory()
 
     named = lambda side: texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
     return written(pairs.join(named("b"), "b").join(named("a"), "a").mapInArrow(test, "a long, b long"), "confirmed-links")
@@ -178,6 +181,7 @@ def _links_between_classes(members: DataFrame, nodes: DataFrame, docs: DataFrame
         for frame in frames:
             found = [link for row in frame.itertuples(index=False) for link in _joining_links(row, percent)]
             yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+        give_back_memory()
 
     return written(mates.drop("i", "j").mapInPandas(compare, "a long, b long"), "class-links")
 

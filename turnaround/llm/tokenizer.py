@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from turnaround.llm.memory import give_back_memory
+
 # Words kept by one Python worker, and their bytes; the cache starts anew beyond either.
 CACHED_WORDS = 400_000
 CACHED_BYTES = 64_000_000
@@ -81,7 +83,7 @@ class TextEncoder:
     def release(self) -> None:
         """Forget all words at the end of a task, so that an idle worker takes little memory from the next stages."""
         self._clear()
-        pa.default_memory_pool().release_unused()
+        give_back_memory()
 
     def _clear(self) -> None:
         self.slot: dict[str, int] = {}
