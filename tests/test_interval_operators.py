@@ -15,11 +15,13 @@ from pyspark.sql import types as T
 
 from turnaround.operators.intervals import (
     bucket_of,
+    count_overlaps_in_spans,
     coverage_sweep,
     disjoint_pieces,
     global_sequence,
     nearest_by_date,
     next_in_order,
+    overlap_changes,
     overlap_pairs,
     point_in_span_pairs,
     running_balance,
@@ -56,6 +58,18 @@ def test_overlap_pairs(spark, left, right, width):
     assert sorted(tuple(r) for r in got) == expected
 
 
+@FAST
+@given(left=spans, right=spans, asked=spans)
+def test_counted_overlaps_are_those_of_the_pairs(spark, left, right, asked):
+    lrows, rrows, vrows = ([(k, i, day(s), day(s + n)) for i, (k, s, n) in enumerate(rows)] for rows in (left, right, asked))
+    frames = [spark.createDataFrame(rows, "key string, id int, a date, b date") for rows in (lrows, rrows, vrows)]
+    changes = overlap_changes(frames[0], frames[1], ["key"], ("a", "b"), ("a", "b"))
+    found = count_overlaps_in_spans(frames[2], changes, ["key"], "id", ("a", "b"), "pairs").collect()
+    shared = lambda *rows: len({r[0] for r in rows}) == 1 and max(r[2] for r in rows) < min(r[3] for r in rows)
+    expected = {v[1]: sum(shared(v, a, b) for a in lrows for b in rrows) for v in vrows}
+    assert {r["id"]: r["pairs"] for r in found} == {i: n for i, n in expected.items() if n}
+
+
 @FAST
 @given(rows=spans, width=st.integers(1, 6))
 def test_disjoint_pieces_hold_each_covered_day_once(spark, rows, width):
