@@ -7,6 +7,7 @@ the carried-over paths are exercised.
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -25,6 +26,7 @@ from turnaround.operators.intervals import (
     overlap_pairs,
     point_in_span_pairs,
     running_balance,
+    summarize_covers,
 )
 
 BASE = dt.date(2024, 1, 1)
@@ -241,3 +243,26 @@ def test_coverage_sweep_gaps_and_winners(spark, frame, pieces):
             assert cur in gap_days
             assert cur not in win_days
         cur += dt.timedelta(days=1)
+
+
+def test_covers_are_summed_up_per_span_as_their_pairs_would_be(spark):
+    rng = random.Random(7)
+    day = lambda n: dt.date(2020, 1, 1) + dt.timedelta(days=n)
+    spread = lambda n, most: [(rng.choice("ab"), i, s, s + rng.randint(0, most)) for i in range(n) for s in [rng.randint(0, 60)]]
+    spans, covers, others = spread(60, 25), [*spread(14, 12), ("a", 90, 5, 9), ("a", 91, 5, 9)], spread(9, 10)
+    frame = lambda rows, names: spark.createDataFrame([(k, i, day(s), day(e)) for k, i, s, e in rows], names)
+    also = frame(others, "key string, o int, s date, e date").where("s < e").selectExpr("key", "stack(2, s, 1, 1, e, 0, -1) as (_day, _new, _more)")
+    found = summarize_covers(
+        frame(spans, "key string, id int, a date, b date"), frame(covers, "key string, c int, s date, e date"), ["key"], "id",
+        ("a", "b"), ("s", "e"), cover_order="c", first=["c", "s"], latest=["e"], also=also,
+    ).collect()
+    expected = {}
+    for key, i, a, b in spans:
+        if a < b:
+            inside = sorted((s, -e, c) for k, c, s, e in covers if k == key and max(s, a) < min(e, b))
+            days = [d for s, e, _ in inside for d in range(max(s, a), min(-e, b))]
+            others_inside = sum(k == key and max(s, a) < min(e, b) for k, _, s, e in others)
+            first = (inside[0][2], day(inside[0][0])) if inside else None
+            latest = day(max(-e for _, e, _ in inside)) if inside else None
+            expected[i] = (key, day(a), day(b), len(inside), len(days), len(set(days)), others_inside, first, latest)
+    assert {r.id: (r.key, r.a, r.b, r.cover_count, r.cover_days, r.covered_days, r.also_count, r.first_cover and tuple(r.first_cover), r.latest_e) for r in found} == expected

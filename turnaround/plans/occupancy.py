@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnaround.functions.dates import lit_date
-from turnaround.operators.intervals import disjoint_pieces, overlap_pairs, running_balance
+from turnaround.operators.intervals import disjoint_pieces, running_balance, summarize_covers
 from turnaround.plans.model import VacancyModel
 
 
@@ -75,12 +75,12 @@ def occupancy_history(model: VacancyModel, first: dt.date, last: dt.date) -> Dat
 def vacancies_while_let(model: VacancyModel) -> DataFrame:
     """Vacancies with days on which a tenancy let the property after all; each such day counts once."""
     let = let_spans(model, model.settings.as_at)
-    pairs = overlap_pairs(model.vacancy_spans, let, ["property_id"], ("v_start", "v_end"), ("let_from", "let_until"), model.width)
-    shared = pairs.withColumns({"let_from": F.greatest("let_from", "v_start"), "let_until": F.least("let_until", "v_end")})
-    tenancies = shared.groupBy("vacancy_id").agg(F.count_distinct("tenancy_id").alias("tenancy_count"))
-    pieces = disjoint_pieces(shared, ["vacancy_id"], ("let_from", "let_until"), model.width)
-    days = pieces.groupBy("vacancy_id").agg(F.sum(F.datediff("let_until", "let_from")).alias("let_days"))
-    vacancies = model.vacancies.select("vacancy_id", "property_id", "vacancy_start_date", "vacancy_end_exclusive", "full_vacancy_days")
-    return vacancies.join(days, "vacancy_id").join(tenancies, "vacancy_id").select(
-        *vacancies.columns, "let_days", (F.col("full_vacancy_days") - F.col("let_days")).alias("empty_days"), "tenancy_count"
+    columns = ["vacancy_id", "property_id", "vacancy_start_date", "vacancy_end_exclusive", "full_vacancy_days"]
+    span = ("vacancy_start_date", "vacancy_end_exclusive")
+    found = summarize_covers(model.vacancies.select(*columns), let, ["property_id"], "vacancy_id", span, ("let_from", "let_until"))
+    return found.where("cover_count > 0").select(
+        *columns,
+        F.col("covered_days").alias("let_days"),
+        (F.col("full_vacancy_days") - F.col("covered_days")).alias("empty_days"),
+        F.col("cover_count").alias("tenancy_count"),
     )
