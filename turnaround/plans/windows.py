@@ -42,9 +42,9 @@ def quarter_windows(model: VacancyModel, last: dt.date) -> DataFrame:
         raise ValueError("targets must be shorter than a quarter")
     # The first quarter's windows are open to the left and the last one's to the right.
     newest = last.year * 4 + (last.month - 1) // 3
-    totals = M.period_totals(model, ReportWindow(dt.date.min, last), "quarter")
+    totals = M.period_totals(model, ReportWindow(dt.date.min, last), "quarter", attributes=("entity",))
     life = Window.partitionBy("vacancy_id")
-    quarters = totals.join(model.vacancies.select("vacancy_id", "entity"), "vacancy_id").select(
+    quarters = totals.select(
         "vacancy_id", "entity", *DAYS, _quarter(F.col("quarter")).alias("q")
     ).withColumns({
         "q_first": F.min("q").over(life),
