@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from turnaround.functions.dates import lit_date, parse_text_date
 from turnaround.operators.intervals import expand_days, first_in_order
 from turnaround.plans.model import VacancyModel
+from turnaround.plans.parts import model_of
 from turnaround.sources import registers as reg
 
 
@@ -196,7 +197,8 @@ def keys_match_agreement(model: VacancyModel) -> DataFrame:
     named = model.vacancy_void_pairs.where(F.col("key_register_engagement_id").isNotNull())
     named = named.select("vacancy_id", "property_id", F.col("key_register_engagement_id").alias("key_id")).distinct()
     usable = model.keys.select("property_id", "key_id", F.lit(True).alias("usable")).distinct()
-    matched = model.vacancy_keys_match.select("vacancy_id", F.col("key_id").alias("matched_key_id"))
+    judged_vacancies = model.vacancies.join(named.select("vacancy_id").distinct(), "vacancy_id", "left_semi")
+    matched = model_of(model, judged_vacancies).vacancy_keys_match.select("vacancy_id", F.col("key_id").alias("matched_key_id"))
     judged = named.join(usable, ["property_id", "key_id"], "left").join(matched, "vacancy_id", "left")
     agreement = (
         F.when(F.bool_or(F.col("key_id") == F.col("matched_key_id")), "same")
