@@ -7,24 +7,32 @@ rows, unreadable key dates).
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnaround.functions.dates import lit_date, parse_text_date
-from turnaround.operators.intervals import expand_days, first_in_order
+from turnaround.operators.intervals import bucket_of, expand_days, first_in_order
 from turnaround.plans.model import VacancyModel
 from turnaround.plans.parts import model_of
 from turnaround.sources import registers as reg
 
 
+def segments_sharing_days(model: VacancyModel) -> DataFrame:
+    """Runs of days under a void that have a day in common with another run of the same vacancy."""
+    covered = model.day_segments.where(F.col("is_void")).select("vacancy_id", "seg_start", "seg_end")
+    # No run goes beyond its date bucket, so those that share a day are in one bucket.
+    in_order = Window.partitionBy("vacancy_id", bucket_of(F.col("seg_start"), model.width)).orderBy("seg_start", "seg_end")
+    earlier_end = F.max("seg_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = covered.withColumns({"_earlier_end": earlier_end, "_next_start": F.lead("seg_start").over(in_order)})
+    return runs.where("seg_start < _earlier_end or _next_start < seg_end").select(*covered.columns)
+
+
 def check_day_grain(model: VacancyModel) -> DataFrame:
     """Vacancy days that appear on more than one day row, with the number of rows.
 
-    Days under two or more voids are exactly the days covered by more than one
-    void segment, so only covered segments are expanded.
+    These are the days under two or more voids, so only runs of days that share one are expanded.
     """
-    covered = model.day_segments.where(F.col("is_void"))
-    days = covered.withColumn("vacancy_date", F.explode(expand_days(F.col("seg_start"), F.col("seg_end"))))
+    days = segments_sharing_days(model).select("vacancy_id", F.explode(expand_days(F.col("seg_start"), F.col("seg_end"))).alias("vacancy_date"))
     return (
         days.groupBy("vacancy_id", "vacancy_date")
         .agg(F.count(F.lit(1)).alias("row_count"))
